@@ -39,3 +39,33 @@ def with_row_index(
         .withColumn(index_col, (F.col("_offset") + F.row_number().over(local) + F.lit(start - 1)).cast("long"))
         .drop("_part", "_offset")
     )
+
+
+def with_later_min(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col`` = min of ``value_col`` over rows whose ``order_col`` is strictly greater.
+
+    A distributed suffix scan: one row per distinct order value is
+    range-partitioned and checkpointed; each partition's minimum (one row per
+    partition, a bounded broadcast) covers the partitions after it, and a
+    window inside the partition covers the rest.  The result is joined back on
+    the order value.  Null when no later row exists.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_value = df.where(F.col(order_col).isNotNull()).groupBy(order_col).agg(F.min(value_col).alias("_v"))
+    ranged = checkpoint(per_value.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id()))
+    part_min = ranged.groupBy("_part").agg(F.min("_v").alias("_pv"))
+    after = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    later_parts = part_min.select("_part", F.min("_pv").over(after).alias("_after"))
+    inside = Window.partitionBy("_part").orderBy(order_col).rowsBetween(1, Window.unboundedFollowing)
+    suffix = (
+        ranged.join(F.broadcast(later_parts), "_part")
+        .select(order_col, F.least(F.min("_v").over(inside), F.col("_after")).alias(out_col))
+    )
+    return df.join(suffix, order_col, "left")
