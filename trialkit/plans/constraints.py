@@ -166,15 +166,15 @@ def cascade_delete_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- reference statements
 
 NULL_COUNTS_SQL = """
-SELECT 'legacy_studies' AS table_name, 'study_key' AS column_name, count_if(study_key IS NULL) AS null_count FROM legacy_studies
-UNION ALL SELECT 'legacy_studies', 'brief_title', count_if(brief_title IS NULL) FROM legacy_studies
-UNION ALL SELECT 'legacy_studies', 'org_name', count_if(org_name IS NULL) FROM legacy_studies
-UNION ALL SELECT 'legacy_studies', 'overall_status', count_if(overall_status IS NULL) FROM legacy_studies
-UNION ALL SELECT 'legacy_studies', 'study_type', count_if(study_type IS NULL) FROM legacy_studies
-UNION ALL SELECT 'legacy_conditions', 'condition_id', count_if(condition_id IS NULL) FROM legacy_conditions
-UNION ALL SELECT 'legacy_conditions', 'condition_name', count_if(condition_name IS NULL) FROM legacy_conditions
-UNION ALL SELECT 'legacy_links', 'study_key', count_if(study_key IS NULL) FROM legacy_links
-UNION ALL SELECT 'legacy_links', 'condition_id', count_if(condition_id IS NULL) FROM legacy_links"""
+SELECT 'legacy_studies' AS table_name, 'study_key' AS column_name, count(*) FILTER (WHERE study_key IS NULL) AS null_count FROM legacy_studies
+UNION ALL SELECT 'legacy_studies', 'brief_title', count(*) FILTER (WHERE brief_title IS NULL) FROM legacy_studies
+UNION ALL SELECT 'legacy_studies', 'org_name', count(*) FILTER (WHERE org_name IS NULL) FROM legacy_studies
+UNION ALL SELECT 'legacy_studies', 'overall_status', count(*) FILTER (WHERE overall_status IS NULL) FROM legacy_studies
+UNION ALL SELECT 'legacy_studies', 'study_type', count(*) FILTER (WHERE study_type IS NULL) FROM legacy_studies
+UNION ALL SELECT 'legacy_conditions', 'condition_id', count(*) FILTER (WHERE condition_id IS NULL) FROM legacy_conditions
+UNION ALL SELECT 'legacy_conditions', 'condition_name', count(*) FILTER (WHERE condition_name IS NULL) FROM legacy_conditions
+UNION ALL SELECT 'legacy_links', 'study_key', count(*) FILTER (WHERE study_key IS NULL) FROM legacy_links
+UNION ALL SELECT 'legacy_links', 'condition_id', count(*) FILTER (WHERE condition_id IS NULL) FROM legacy_links"""
 
 STATUS_DOMAIN_VIOLATIONS_SQL = f"""
 SELECT study_key, overall_status FROM legacy_studies

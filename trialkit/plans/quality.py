@@ -257,28 +257,28 @@ SELECT a.n AS orphan_condition_ids, b.n AS orphan_study_keys, a.n + b.n = 0 AS p
 COMPLETENESS_SQL = """
 SELECT *, empty_titles + empty_orgs + empty_statuses + empty_dates AS total_empty, 4 * total AS checked_fields,
        empty_titles + empty_orgs + empty_statuses + empty_dates = 0 AS passed
-FROM (SELECT count(*) AS total, count_if(brief_title IS NULL OR brief_title = '') AS empty_titles,
-             count_if(org_name IS NULL OR org_name = '') AS empty_orgs, count_if(overall_status IS NULL) AS empty_statuses,
-             count_if(start_date IS NULL) AS empty_dates FROM legacy_studies)"""
+FROM (SELECT count(*) AS total, count(*) FILTER (WHERE brief_title IS NULL OR brief_title = '') AS empty_titles,
+             count(*) FILTER (WHERE org_name IS NULL OR org_name = '') AS empty_orgs, count(*) FILTER (WHERE overall_status IS NULL) AS empty_statuses,
+             count(*) FILTER (WHERE start_date IS NULL) AS empty_dates FROM legacy_studies)"""
 
 DATE_CHECK_SQL = f"""
 SELECT *, nulls + future = 0 AS passed FROM (
-  SELECT count(*) AS total, count_if(start_date IS NULL) AS nulls, count_if(start_date > {_AS_OF}) AS future,
-         count_if(start_date >= DATE '{YEAR_2026.isoformat()}') AS year_2026_plus FROM legacy_studies)"""
+  SELECT count(*) AS total, count(*) FILTER (WHERE start_date IS NULL) AS nulls, count(*) FILTER (WHERE start_date > {_AS_OF}) AS future,
+         count(*) FILTER (WHERE start_date >= DATE '{YEAR_2026.isoformat()}') AS year_2026_plus FROM legacy_studies)"""
 
 CONDITION_OUTLIERS_SQL = """
-SELECT count_if(n = 0) AS no_conditions, count_if(n > 10) AS many_conditions, count(*) AS total_studies,
-       count_if(n = 0) + count_if(n > 10) = 0 AS passed
+SELECT count(*) FILTER (WHERE n = 0) AS no_conditions, count(*) FILTER (WHERE n > 10) AS many_conditions, count(*) AS total_studies,
+       count(*) FILTER (WHERE n = 0) + count(*) FILTER (WHERE n > 10) = 0 AS passed
 FROM (SELECT s.study_key, count(l.condition_id) AS n FROM legacy_studies s
       LEFT JOIN legacy_links l ON s.study_key = l.study_key GROUP BY s.study_key)"""
 
 CONDITION_OUTLIERS_LINKS_ONLY_SQL = """
-SELECT count_if(n = 0) AS no_conditions, count_if(n > 10) AS many_conditions, count(*) AS total_studies,
-       count_if(n = 0) + count_if(n > 10) = 0 AS passed
+SELECT count(*) FILTER (WHERE n = 0) AS no_conditions, count(*) FILTER (WHERE n > 10) AS many_conditions, count(*) AS total_studies,
+       count(*) FILTER (WHERE n = 0) + count(*) FILTER (WHERE n > 10) = 0 AS passed
 FROM (SELECT study_key, count(condition_id) AS n FROM legacy_links GROUP BY study_key)"""
 
 DUPLICATE_GROUPS_SQL = """
-SELECT count_if(n > 1) AS num_duplicate_groups, count_if(n > 1) = 0 AS passed
+SELECT count(*) FILTER (WHERE n > 1) AS num_duplicate_groups, count(*) FILTER (WHERE n > 1) = 0 AS passed
 FROM (SELECT brief_title, org_name, count(*) AS n FROM legacy_studies GROUP BY brief_title, org_name)"""
 
 DUPLICATE_DETAILS_SQL = """

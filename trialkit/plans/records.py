@@ -300,7 +300,7 @@ SELECT extract_id, position, raw_header, n AS normalized, {_TARGET_CASE} AS targ
 MANIFEST_CHECK_SQL = f"""
 WITH h AS ({NORMALIZED_HEADERS_SQL}),
 mapped AS (SELECT extract_id, list_sort(list(DISTINCT target_column) FILTER (WHERE target_column IS NOT NULL)) AS got,
-                  count_if(target_column IS NULL) AS unmapped FROM h GROUP BY extract_id),
+                  count(*) FILTER (WHERE target_column IS NULL) AS unmapped FROM h GROUP BY extract_id),
 actual AS (SELECT extract_id, count(DISTINCT record_id) AS n FROM trial_records GROUP BY extract_id)
 SELECT e.extract_id, e.declared_rows, coalesce(a.n, 0) AS actual_rows, e.declared_rows = coalesce(a.n, 0) AS rows_match,
        list_sort(list_filter({list(EXPECTED_COLUMNS)}, lambda x: NOT list_contains(coalesce(m.got, []), x))) AS missing_columns,
@@ -321,9 +321,9 @@ f AS (
                    WHERE length({_STRIP_TOK}) >= 3), 0) = 0 AS no_conditions
   FROM r),
 m AS (SELECT study_key, min(record_id) AS first_id FROM f GROUP BY study_key),
-agg AS (SELECT extract_id, count(*) AS rows, count_if(null_date) AS null_dates, count_if(bad_date) AS bad_dates,
-               count_if(unexpected_status) AS unexpected_statuses, count_if(no_conditions) AS no_conditions,
-               count_if(f.record_id > m.first_id) AS repeated_keys
+agg AS (SELECT extract_id, count(*) AS rows, count(*) FILTER (WHERE null_date) AS null_dates, count(*) FILTER (WHERE bad_date) AS bad_dates,
+               count(*) FILTER (WHERE unexpected_status) AS unexpected_statuses, count(*) FILTER (WHERE no_conditions) AS no_conditions,
+               count(*) FILTER (WHERE f.record_id > m.first_id) AS repeated_keys
         FROM f JOIN m USING (study_key) GROUP BY extract_id)
 SELECT e.extract_id, coalesce(rows, 0) AS rows, coalesce(null_dates, 0) AS null_dates, coalesce(bad_dates, 0) AS bad_dates,
        coalesce(unexpected_statuses, 0) AS unexpected_statuses, coalesce(no_conditions, 0) AS no_conditions,
