@@ -198,3 +198,14 @@ SELECT study_key, min(record_id) AS kept_record_id, count(DISTINCT record_id) AS
 UNEXPECTED_STATUS_COUNTS_SQL = f"""WITH {loaded_ctes()}
 SELECT overall_status, count(*) AS number_of_studies FROM studies
 WHERE overall_status IS NULL OR overall_status NOT IN ({VALID_STATUSES_SQL}) GROUP BY overall_status"""
+
+
+def registry_studies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The studies a registry load keeps, without writing anything."""
+    return registry_tables(spark, tables_dir).studies
+
+
+REGISTRY_TABLE_COUNTS_SQL = f"""WITH {loaded_ctes()}
+SELECT 'studies' AS table_name, count(*) AS row_count FROM studies
+UNION ALL SELECT 'conditions', count(*) FROM dim
+UNION ALL SELECT 'study_conditions', count(*) FROM links"""

@@ -287,3 +287,15 @@ SELECT CAST(row_number() OVER (ORDER BY num_records DESC, brief_title NULLS LAST
 FROM (SELECT brief_title, org_name, count(*) AS num_records, count(DISTINCT start_date) AS distinct_dates
       FROM legacy_studies GROUP BY brief_title, org_name HAVING count(*) > 1
       ORDER BY num_records DESC, brief_title NULLS LAST, org_name NULLS LAST LIMIT 5)"""
+
+AUDIT_REPORT_SQL = f"""
+WITH m AS (
+  SELECT 'duplicate_conditions' AS check_name,
+         (SELECT count(*) FROM ({DUPLICATE_CONDITION_NAMES_SQL})) AS metric, 1 AS k
+  UNION ALL SELECT 'referential_integrity', (SELECT orphan_condition_ids + orphan_study_keys FROM ({ORPHANS_SQL})), 2
+  UNION ALL SELECT 'completeness', (SELECT total_empty FROM ({COMPLETENESS_SQL})), 3
+  UNION ALL SELECT 'dates', (SELECT nulls + future FROM ({DATE_CHECK_SQL})), 4
+  UNION ALL SELECT 'condition_outliers', (SELECT no_conditions + many_conditions FROM ({CONDITION_OUTLIERS_SQL})), 5
+  UNION ALL SELECT 'duplicate_groups', (SELECT num_duplicate_groups FROM ({DUPLICATE_GROUPS_SQL})), 6)
+SELECT check_name, metric = 0 AS passed, metric FROM m
+UNION ALL SELECT 'overall', count(*) FILTER (WHERE metric <> 0) = 0, count(*) FILTER (WHERE metric <> 0) FROM m"""
