@@ -6,18 +6,20 @@ characters, carry the same digits in the same order and are one edit apart
 (one inserted, deleted or replaced character).  Clusters are connected
 components of these links.
 
-No pairs are enumerated.  The links are expressed as a sparse graph:
+No pairs are enumerated:
 
-* every name is joined to a node for its folded form;
+* names with equal folded forms share one graph node, the folded form;
 * a replacement at position ``i`` leaves the same "form without position i"
-  for both strings; every folded form is joined to one node per position,
-  keyed by (position, digits, form without that position).  All members of
-  such a node differ only at that position, so a star through it is exact;
+  in both strings.  Forms are grouped by (position, digits, form without that
+  position); every member of such a group differs from the others at that
+  position only, so linking each member to the group's smallest member is
+  exact.  Groups with a single member add nothing and are dropped;
 * an insertion or deletion makes the shorter form equal to the longer one
   minus one character; those deletions are equi-joined with the set of
   folded forms, giving one edge per true neighbour.
 
-Connected components then run on this graph.
+Connected components run over the folded forms that have any edge; names
+then take the smallest name of their component as the cluster name.
 """
 
 from __future__ import annotations
@@ -27,43 +29,49 @@ from pyspark.sql import functions as F
 
 from trialkit.functions.text import digits_of, fold_alnum
 from trialkit.operators.components import connected_components
+from trialkit.operators.lineage import checkpoint
 
-# Node-id prefixes: names sort before every other node, so a component's
-# smallest id is its smallest name.
-_NAME, _FOLD, _SLOT = "0", "1", "2"
 
-
-def variant_clusters(names: DataFrame, name_col: str, min_length: int) -> DataFrame:
-    """Return ``(name_col, cluster_name, cluster_size)`` for every distinct non-null name."""
-    base = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    base = base.withColumn("folded", fold_alnum("name"))
-
-    folds = base.select("folded").distinct()
+def variant_edges(folds: DataFrame, min_length: int) -> DataFrame:
+    """Edges ``(src, dst)`` between folded forms one edit apart (same digits, both long enough)."""
     folds = folds.withColumns({"digits": digits_of("folded"), "flen": F.length("folded")})
     long_forms = folds.where(F.col("flen") >= min_length)
-    positions = long_forms.select("folded", "digits", "flen", F.explode(F.sequence(F.lit(1), F.col("flen"))).alias("i"))
-    positions = positions.withColumn(
-        "rest", F.concat(F.expr("substring(folded, 1, i - 1)"), F.expr("substring(folded, i + 1, flen)"))
-    )
+    positions = long_forms.select(
+        "folded", "digits", "flen", F.explode(F.sequence(F.lit(1), F.col("flen"))).alias("i")
+    ).withColumn("rest", F.concat(F.expr("substring(folded, 1, i - 1)"), F.expr("substring(folded, i + 1, flen)")))
 
-    name_edges = base.select(
-        F.concat(F.lit(_NAME), "name").alias("src"), F.concat(F.lit(_FOLD), "folded").alias("dst")
+    slot = ["i", "digits", "rest"]
+    heads = (
+        positions.groupBy(*slot)
+        .agg(F.min("folded").alias("head"), F.count(F.lit(1)).alias("members"))
+        .where(F.col("members") > 1)
+        .drop("members")
     )
-    slot_edges = positions.select(
-        F.concat(F.lit(_FOLD), "folded").alias("src"),
-        F.concat_ws(":", F.lit(_SLOT), F.col("i").cast("string"), "digits", "rest").alias("dst"),
+    replace_edges = positions.join(heads, slot).where(F.col("folded") != F.col("head")).select(
+        F.col("folded").alias("src"), F.col("head").alias("dst")
     )
-    shorter = long_forms.select(F.col("folded").alias("rest"), F.col("digits"))
+    shorter = long_forms.select(F.col("folded").alias("rest"), "digits")
     indel_edges = (
         positions.where(F.col("flen") > min_length)
         .join(shorter, ["rest", "digits"])
-        .select(F.concat(F.lit(_FOLD), "folded").alias("src"), F.concat(F.lit(_FOLD), "rest").alias("dst"))
+        .select(F.col("folded").alias("src"), F.col("rest").alias("dst"))
     )
-    edges = name_edges.unionByName(slot_edges).unionByName(indel_edges)
+    return replace_edges.unionByName(indel_edges)
 
-    labels = connected_components(edges)
-    named = labels.where(F.col("node").startswith(_NAME)).select(
-        F.expr("substring(node, 2)").alias(name_col), F.expr("substring(component, 2)").alias("cluster_name")
+
+def variant_clusters(names: DataFrame, name_col: str, min_length: int) -> DataFrame:
+    """Return ``(name_col, cluster_name, cluster_size)`` for every distinct non-null name."""
+    base = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
+    # Distinct names are few next to the rows they come from: materialise them once.
+    base = checkpoint(base.withColumn("folded", fold_alnum("name")))
+    edges = variant_edges(base.select("folded").distinct(), min_length)
+    components = connected_components(edges)
+    labelled = base.join(components, base.folded == components.node, "left").select(
+        "name", F.coalesce("component", "folded").alias("component")
+    )
+    clusters = labelled.groupBy("component").agg(
+        F.min("name").alias("cluster_name"), F.count(F.lit(1)).alias("cluster_size")
+    )
+    return labelled.join(clusters, "component").select(
+        F.col("name").alias(name_col), "cluster_name", "cluster_size"
     )
-    sizes = named.groupBy("cluster_name").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return named.join(sizes, "cluster_name").select(name_col, "cluster_name", "cluster_size")
