@@ -8,14 +8,17 @@ status, organisation or year to its conditions.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialkit.functions.conditions import split_conditions
-from trialkit.functions.numbers import pct
+from trialkit.functions.numbers import pct, round_ratio
 from trialkit.operators.variants import variant_clusters
 from trialkit.plans.loading import kept_studies, study_condition_pairs
-from trialkit.plans.reference_sql import loaded_ctes, pct_sql
+from trialkit.plans.reference_sql import loaded_ctes, pct_sql, round1_sql
+from trialkit.plans.settings import REFERENCE_DATE
 from trialkit.sources.tables import read_raw_records, read_table
 
 COMPLETED, RECRUITING = "COMPLETED", "RECRUITING"
@@ -177,6 +180,58 @@ def organization_variant_clusters(kept: DataFrame, min_length: int = 10) -> Data
     return variant_clusters(kept.select("org_name"), "org_name", min_length)
 
 
+def studies_by_age_group(kept: DataFrame) -> DataFrame:
+    """Studies per age group (the space-separated groups of standard_age; null is its own group)."""
+    groups = F.array_distinct(F.filter(F.split(F.col("standard_age"), r"(?U)\s+"), lambda g: g != F.lit("")))
+    exploded = kept.select(
+        F.explode_outer(F.when(F.size(groups) > 0, groups)).alias("age_group"), "overall_status", "study_type"
+    )
+    return (
+        exploded.groupBy("age_group")
+        .agg(
+            _count().alias("number_of_studies"),
+            F.count_if(_is(COMPLETED)).alias("completed"),
+            F.count_if(F.col("study_type") == F.lit("INTERVENTIONAL")).alias("interventional"),
+        )
+        .withColumn("completion_rate", pct("completed", "number_of_studies"))
+    )
+
+
+def sponsor_class_summary(kept: DataFrame, as_of: datetime.date = REFERENCE_DATE) -> DataFrame:
+    """Studies by organisation class and study type: share, completion and mean days since start."""
+    total = kept.select(_count()).scalar()
+    days = F.datediff(F.lit(as_of), F.col("start_date"))
+    return (
+        kept.groupBy("org_class", "study_type")
+        .agg(
+            _count().alias("number_of_studies"),
+            F.count_if(_is(COMPLETED)).alias("completed"),
+            F.count("start_date").alias("dated"),
+            F.sum(days).alias("days"),
+        )
+        .select(
+            "org_class",
+            "study_type",
+            "number_of_studies",
+            pct("number_of_studies", total).alias("percentage"),
+            "completed",
+            pct("completed", "number_of_studies").alias("completion_rate"),
+            round_ratio("days", "dated", 1).alias("average_days_since_start"),
+        )
+    )
+
+
+def status_transitions(new_studies: DataFrame, stored_studies: DataFrame) -> DataFrame:
+    """For studies in both the stored export and a fresh load: studies per (stored, new) status pair."""
+    n = new_studies.select("study_key", F.col("overall_status").alias("new_status"))
+    o = stored_studies.select("study_key", F.col("overall_status").alias("legacy_status"))
+    return (
+        o.join(n, "study_key")
+        .groupBy("legacy_status", "new_status")
+        .agg(_count().alias("number_of_studies"))
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -213,6 +268,19 @@ def snapshot_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFra
     return snapshot_reconciliation(new, read_table(spark, tables_dir, "legacy_studies"))
 
 
+def studies_by_age_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return studies_by_age_group(_kept(spark, tables_dir))
+
+
+def sponsor_class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sponsor_class_summary(_kept(spark, tables_dir))
+
+
+def status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    new = _kept(spark, tables_dir, include_org=False, date_mode="strict")
+    return status_transitions(new, read_table(spark, tables_dir, "legacy_studies"))
+
+
 def condition_variant_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return condition_variant_clusters(_kept(spark, tables_dir))
 
@@ -267,3 +335,28 @@ SELECT coalesce(n.study_key, o.study_key) AS study_key,
                  AND n.start_date IS NOT DISTINCT FROM o.start_date THEN 'same' ELSE 'changed' END AS change,
        o.overall_status AS legacy_status, n.overall_status AS new_status
 FROM studies n FULL OUTER JOIN legacy_studies o ON n.study_key = o.study_key"""
+
+STUDIES_BY_AGE_GROUP_SQL = f"""WITH {loaded_ctes()},
+g AS (SELECT DISTINCT study_key, nullif(grp, '') AS age_group, overall_status, study_type FROM (
+        SELECT study_key, overall_status, study_type,
+               unnest(CASE WHEN standard_age IS NULL OR len(list_filter(regexp_split_to_array(standard_age, '[\\p{{Z}}\\t\\n\\x0b\\f\\r]+'), lambda x: x <> '')) = 0
+                           THEN [NULL]
+                           ELSE list_filter(regexp_split_to_array(standard_age, '[\\p{{Z}}\\t\\n\\x0b\\f\\r]+'), lambda x: x <> '') END) AS grp
+        FROM studies))
+SELECT age_group, count(*) AS number_of_studies, count(*) FILTER (WHERE overall_status = 'COMPLETED') AS completed,
+       count(*) FILTER (WHERE study_type = 'INTERVENTIONAL') AS interventional,
+       {pct_sql("count(*) FILTER (WHERE overall_status = 'COMPLETED')", 'count(*)')} AS completion_rate
+FROM g GROUP BY age_group"""
+
+SPONSOR_CLASS_SUMMARY_SQL = f"""WITH {loaded_ctes()}
+SELECT org_class, study_type, count(*) AS number_of_studies,
+       {pct_sql('count(*)', '(SELECT count(*) FROM studies)')} AS percentage,
+       count(*) FILTER (WHERE overall_status = 'COMPLETED') AS completed,
+       {pct_sql("count(*) FILTER (WHERE overall_status = 'COMPLETED')", 'count(*)')} AS completion_rate,
+       {round1_sql("sum(DATE '2026-02-19' - start_date)", 'count(start_date)')} AS average_days_since_start
+FROM studies GROUP BY org_class, study_type"""
+
+STATUS_TRANSITIONS_SQL = f"""WITH {loaded_ctes(include_org=False, strict_dates=True)}
+SELECT o.overall_status AS legacy_status, n.overall_status AS new_status, count(*) AS number_of_studies
+FROM legacy_studies o JOIN studies n ON o.study_key = n.study_key
+GROUP BY o.overall_status, n.overall_status"""
