@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from trialkit.operators.lineage import checkpoint
 
 
+def _range_count(df: DataFrame, requested: int | None) -> int:
+    """Ranges to split into: as many as the input has partitions, at least the shuffle setting.
+
+    The input's partition count follows its size (file splits or an upstream
+    shuffle), so each range stays about one input partition large.
+    """
+    if requested:
+        return requested
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, df.rdd.getNumPartitions())
+
+
 def with_row_index(
     df: DataFrame,
     order_by: Sequence[str],
@@ -25,8 +37,7 @@ def with_row_index(
     partition its offset; rows are then numbered inside their own partition.
     Equal order values must be interchangeable rows (their relative order is free).
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = _range_count(df, num_partitions)
     ranged = checkpoint(
         df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
     )
@@ -56,9 +67,8 @@ def with_later_min(
     window inside the partition covers the rest.  The result is joined back on
     the order value.  Null when no later row exists.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_value = df.where(F.col(order_col).isNotNull()).groupBy(order_col).agg(F.min(value_col).alias("_v"))
+    n = _range_count(per_value, num_partitions)
     ranged = checkpoint(per_value.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id()))
     part_min = ranged.groupBy("_part").agg(F.min("_v").alias("_pv"))
     after = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
