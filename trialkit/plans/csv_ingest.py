@@ -65,6 +65,7 @@ def csv_delivery_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
             f"{root}/{name}"
         )
-    stored = spark.read.parquet(f"{root}/raw_records")
+    # The partition column comes back typed from folder names; restore its type.
+    stored = spark.read.parquet(f"{root}/raw_records").withColumn("file_id", F.col("file_id").cast("long"))
     mine = stored.join(files.select("file_id"), "file_id", "left_semi")
     return mine.select("file_id", F.col("record_no").cast("int").alias("record_no"), *RAW_TEXT_COLUMNS)
