@@ -1,15 +1,18 @@
-"""Approximate summaries that stay cheap at any scale.
-
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), merged
-across tasks; quantiles use Spark's mergeable quantile summaries
-(``percentile_approx``) with a fixed rank error, partially aggregated per group.
+"""Approximate summaries in bounded memory.
+
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): each task
+builds a fixed-size sketch and sketches are unioned, so memory does not grow
+with the data.  The most frequent conditions come from a frequent-items sketch
+(``approx_top_k``) whose size is fixed by the number of items it tracks.
+Quantiles use Spark's mergeable quantile summaries (``percentile_approx``)
+with a fixed rank error, partially aggregated per group.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialkit.functions.conditions import split_conditions
@@ -17,37 +20,42 @@ from trialkit.plans.loading import kept_studies
 from trialkit.plans.settings import REFERENCE_DATE
 from trialkit.sources.tables import read_raw_records
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's bucket count: 2^16 buckets, relative standard error about 0.4 %.
+HLL_LG_K = 16
+# Items a frequent-items sketch tracks: its count error is about 3.5 / 10000 of the rows.
+TOP_K_TRACKED = 10000
 # Accuracy of the quantile summaries: rank error at most 1/QUANTILE_ACCURACY of a group.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_counts(kept: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct_estimate(col: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_counts(kept: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct studies, organisations and condition names, in one pass over the load."""
     names = kept.select("study_key", "org_name", F.explode_outer(split_conditions("conditions")).alias("name"))
     sketch = names.agg(
-        F.approx_count_distinct("study_key", rsd).cast("double").alias("studies"),
-        F.approx_count_distinct("org_name", rsd).cast("double").alias("organizations"),
-        F.approx_count_distinct("name", rsd).cast("double").alias("conditions"),
+        _distinct_estimate("study_key", lg_k).alias("studies"),
+        _distinct_estimate("org_name", lg_k).alias("organizations"),
+        _distinct_estimate("name", lg_k).alias("conditions"),
     )
     return sketch.unpivot([], ["studies", "organizations", "conditions"], "metric", "approx_value")
 
 
-def approx_top_conditions(kept: DataFrame, top: int = 20) -> DataFrame:
-    """The conditions with the most studies and their study counts.
+def approx_top_conditions(kept: DataFrame, top: int = 20, tracked: int = TOP_K_TRACKED) -> DataFrame:
+    """The conditions with the most studies and their estimated study counts.
 
-    Counts are map-side combined per task (bounded by the names a task sees,
-    spilling if needed) and the top-k is kept per task before the final merge,
-    so no stage holds more than one task's distinct names; the counts returned
-    are exact, which satisfies any error bound.
+    Each task feeds its condition names into a frequent-items sketch of fixed
+    size; sketches are merged and the ``top`` heaviest items reported.  Names
+    are distinct per study, so an item's count is its number of studies.
     """
-    return (
-        kept.select(F.explode(split_conditions("conditions")).alias("condition_name"))
-        .groupBy("condition_name")
-        .agg(F.count(F.lit(1)).alias("approx_studies"))
-        .orderBy(F.desc("approx_studies"), F.asc("condition_name"))
-        .limit(top)
+    names = kept.select(F.explode(split_conditions("conditions")).alias("condition_name"))
+    heavy = names.agg(
+        F.call_function("approx_top_k", F.col("condition_name"), F.lit(top), F.lit(tracked)).alias("top")
+    )
+    return heavy.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("condition_name"), F.col("t.count").cast("long").alias("approx_studies")
     )
 
 
