@@ -90,7 +90,8 @@ def load_and_publish(
         kept = kept.where(valid)
 
     studies = kept.select(*STUDY_COLUMNS)
-    violations = rule_violations(studies)
+    rule_violations(studies).write.parquet(f"{stage}/validation")
+    violations = spark.read.parquet(f"{stage}/validation")
     broken = violations.agg(F.sum("violations")).first()[0] or 0
     if enforce_rules and broken:
         raise LoadRejected(f"{broken} rule violations; snapshot {sid} not published")
@@ -109,11 +110,11 @@ def load_and_publish(
             "studies": studies.select("*", F.lit(None).cast("int").alias("enrollment"), stamp),
             "conditions": dimension.select("*", stamp),
             "study_conditions": study_condition_bridge(pairs, dimension),
-            "validation": violations,
             "unexpected_statuses": unexpected_statuses(studies),
             "load_report": report,
         },
         snapshot_id=sid,
+        already_written=("validation",),
     )
     log.info("read %d rows, kept %d studies (%d dropped), published snapshot %s", rows_read, counts["studies"], dropped, sid)
     for row in read_snapshot(spark, root, "unexpected_statuses", sid).orderBy(F.desc("number_of_studies")).limit(20).collect():

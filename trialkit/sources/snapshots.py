@@ -42,10 +42,22 @@ def write_counted(df: DataFrame, path: str, mode: str = "errorifexists", fmt: st
     return int(obs.get["rows"])
 
 
-def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame], snapshot_id: str | None = None) -> tuple[str, dict[str, int]]:
-    """Write every table into a new snapshot folder, then commit it in the publish log."""
+def publish_snapshot(
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame],
+    snapshot_id: str | None = None,
+    already_written: tuple[str, ...] = (),
+) -> tuple[str, dict[str, int]]:
+    """Write every table into a new snapshot folder, then commit it in the publish log.
+
+    ``already_written`` names tables the caller wrote into the snapshot folder
+    itself; they are counted from the folder and committed with the rest.
+    """
     sid = snapshot_id or new_snapshot_id()
     counts = {name: write_counted(df, f"{root}/snapshots/{sid}/{name}") for name, df in tables.items()}
+    for name in already_written:
+        counts[name] = spark.read.parquet(f"{root}/snapshots/{sid}/{name}").count()
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     log_rows = [(sid, now, name, n) for name, n in counts.items()]
     spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{PUBLISH_LOG}")
