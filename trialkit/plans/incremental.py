@@ -19,7 +19,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trialkit.operators.dedup import keep_first
 from trialkit.plans.loading import (
@@ -30,18 +29,11 @@ from trialkit.plans.loading import (
     study_condition_bridge,
     study_condition_pairs,
 )
-from trialkit.sources.tables import null_raw_tokens, output_root, read_table
+from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_table
 
 log = logging.getLogger(__name__)
 
 APPLIED_LOG = "_applied_extracts"
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("extract_id", T.LongType(), False),
-        T.StructField("version", T.LongType(), False),
-        T.StructField("applied_at", T.TimestampType(), False),
-    ]
-)
 
 
 def _applied(spark: SparkSession, root: str) -> DataFrame | None:
@@ -83,7 +75,7 @@ def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, roo
         dimension.write.mode("overwrite").parquet(f"{target}/conditions")
         study_condition_bridge(pairs, dimension).write.mode("overwrite").parquet(f"{target}/study_conditions")
         version += 1
-        spark.createDataFrame([(extract_id, version)], "extract_id long, version long").select(
+        literal_rows(spark, [(extract_id, version)], [("extract_id", "bigint"), ("version", "bigint")]).select(
             "extract_id", "version", F.current_timestamp().alias("applied_at")
         ).coalesce(1).write.mode("append").parquet(f"{root}/{APPLIED_LOG}")
         done.add(extract_id)
@@ -102,9 +94,5 @@ def incremental_extract_merge_job(spark: SparkSession, tables_dir: str) -> DataF
         spark, read_table(spark, tables_dir, "trial_records"), read_table(spark, tables_dir, "extracts"), root
     )
     if version == 0:
-        return spark.createDataFrame([], merged_studies_schema())
+        return literal_rows(spark, [], [(c, "date" if c == "start_date" else "string") for c in STUDY_COLUMNS])
     return merged_studies(spark, root, version)
-
-
-def merged_studies_schema() -> str:
-    return ", ".join(f"{c} {'date' if c == 'start_date' else 'string'}" for c in STUDY_COLUMNS)

@@ -27,7 +27,7 @@ from trialkit.plans.loading import (
 )
 from trialkit.sources.export import export_csv
 from trialkit.sources.snapshots import new_snapshot_id, publish_snapshot, read_snapshot, write_counted
-from trialkit.sources.tables import output_root, read_raw_records
+from trialkit.sources.tables import literal_rows, output_root, read_raw_records
 
 log = logging.getLogger(__name__)
 
@@ -99,9 +99,10 @@ def load_and_publish(
     pairs = study_condition_pairs(kept)
     dimension = condition_dimension(pairs)
     stamp = F.lit(loaded_at).cast("timestamp_ntz").alias("created_at")
-    report = spark.createDataFrame(
+    report = literal_rows(
+        spark,
         [("rows_read", rows_read), ("studies_kept", kept_all_count - dropped), ("studies_dropped", dropped)],
-        "metric string, value long",
+        [("metric", "string"), ("value", "bigint")],
     )
     sid, counts = publish_snapshot(
         spark,
@@ -177,7 +178,7 @@ ANALYTICS = {
 def export_analytics(spark: SparkSession, studies: DataFrame, conditions: DataFrame, links: DataFrame, out_dir: str) -> DataFrame:
     """Run every analytics query and export each as a headed CSV folder; return rows written per query."""
     written = [(name, export_csv(q(studies, conditions, links), f"{out_dir}/{name}")) for name, q in ANALYTICS.items()]
-    return spark.createDataFrame(written, "query_name string, row_count long")
+    return literal_rows(spark, written, [("query_name", "string"), ("row_count", "bigint")])
 
 
 def analytics_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,10 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trialkit.plans.analytics import conditions_per_study, stored_tables
 from trialkit.plans.settings import REFERENCE_DATE, YEAR_2026
-from trialkit.sources.tables import output_root, read_table
+from trialkit.sources.tables import literal_rows, output_root, read_table
 
 log = logging.getLogger(__name__)
 
@@ -135,13 +134,7 @@ def duplicate_details(studies: DataFrame, top: int = 5, title_width: int = 50, o
 
 # ------------------------------------------------------------------ the report
 
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("check_name", T.StringType(), False),
-        T.StructField("passed", T.BooleanType(), False),
-        T.StructField("metric", T.LongType(), True),
-    ]
-)
+AUDIT_COLUMNS = [("check_name", "string"), ("passed", "boolean"), ("metric", "bigint")]
 
 
 def audit_checks(studies: DataFrame, conditions: DataFrame, links: DataFrame, as_of: datetime.date = REFERENCE_DATE):
@@ -191,7 +184,7 @@ def quality_audit_report(
 ) -> DataFrame:
     """Run the six checks, write the verdicts and the largest duplicate groups, return the verdicts."""
     rows = run_audit(audit_checks(studies, conditions, links, as_of))
-    report = spark.createDataFrame(rows, AUDIT_SCHEMA)
+    report = literal_rows(spark, rows, AUDIT_COLUMNS)
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
     duplicate_details(studies).write.mode("overwrite").parquet(f"{out_dir}/duplicate_details")
     for name, ok, metric in rows:

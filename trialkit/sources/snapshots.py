@@ -16,18 +16,12 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from trialkit.sources.tables import literal_rows
 
 PUBLISH_LOG = "_publish_log"
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("snapshot_id", T.StringType(), False),
-        T.StructField("published_at", T.TimestampType(), False),
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("row_count", T.LongType(), False),
-    ]
-)
+_LOG_COLUMNS = [("snapshot_id", "string"), ("published_at", "timestamp"), ("table_name", "string"), ("row_count", "bigint")]
 
 
 def new_snapshot_id() -> str:
@@ -60,7 +54,7 @@ def publish_snapshot(
         counts[name] = spark.read.parquet(f"{root}/snapshots/{sid}/{name}").count()
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     log_rows = [(sid, now, name, n) for name, n in counts.items()]
-    spark.createDataFrame(log_rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{PUBLISH_LOG}")
+    literal_rows(spark, log_rows, _LOG_COLUMNS).coalesce(1).write.mode("append").parquet(f"{root}/{PUBLISH_LOG}")
     return sid, counts
 
 

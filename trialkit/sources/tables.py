@@ -58,3 +58,15 @@ def output_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/trialkit"
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: list[tuple[str, str]]) -> DataFrame:
+    """A small frame of driver-side values (reports, logs), built from literals on the JVM side.
+
+    ``schema`` lists (name, Spark SQL type) pairs.  No Python worker is involved,
+    unlike ``createDataFrame`` over a Python list.
+    """
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in schema])
+    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(row, schema)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
