@@ -126,17 +126,21 @@ def ingest_registry(spark: SparkSession, raw_stream: DataFrame, root: str) -> No
     _run(winner_stream(raw_stream), f"{root}/_checkpoint", on_batch)
 
 
+def ingested_studies(spark: SparkSession, root: str) -> DataFrame:
+    """Current studies of a streamed registry."""
+    return conform_studies(current_winners(spark, root)).select(*STUDY_COLUMNS)
+
+
 def ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Current studies, conditions and links of a streamed registry."""
     winners = current_winners(spark, root)
-    studies = conform_studies(winners)
     names = _read_log(spark, root, "condition_names")
     pairs = names.join(winners.select("study_key", "record_id"), ["study_key", "record_id"], "left_semi").select(
         "study_key", "condition_name"
     ).distinct()
     dimension = condition_dimension(pairs)
     return {
-        "studies": studies.select(*STUDY_COLUMNS),
+        "studies": ingested_studies(spark, root),
         "conditions": dimension,
         "study_conditions": study_condition_bridge(pairs, dimension),
     }
@@ -234,7 +238,7 @@ def _stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
 def streaming_registry_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _stream_root(spark, "registry_ingest", tables_dir)
     ingest_registry(spark, stream_table(spark, tables_dir, "trial_records"), root)
-    return ingested_tables(spark, root)["studies"]
+    return ingested_studies(spark, root)
 
 
 def streaming_unexpected_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
