@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from trialkit.functions import (
     lenient_date,

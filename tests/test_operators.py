@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from brute_force import variant_clusters as brute_clusters
 from conftest import tables_dir

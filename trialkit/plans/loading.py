@@ -73,7 +73,6 @@ def conform_studies(kept: DataFrame, date_mode: str = "lenient") -> DataFrame:
     def col_or_null(name):
         return F.col(name) if name in kept.columns else F.lit(None).cast("string")
 
-
     return kept.select(
         "study_key",
         col_or_null("brief_title").alias("brief_title"),
