@@ -67,3 +67,17 @@ def test_extract_quality_equals_batch(spark, split_input):
     S.track_extract_quality(spark, stream_of(spark, folder), root)
     extracts = read_table(spark, tables_dir("odd"), "extracts")
     assert_same_rows(S.extract_quality_counts(spark, extracts, root), records.EXTRACT_QUALITY_SQL, tables_dir("odd"))
+
+
+def test_empty_stream_gives_empty_results(spark):
+    folder = tempfile.mkdtemp(prefix="trialkit-stream-empty-")
+    raw = read_table(spark, tables_dir("sf0.001"), "trial_records")
+    raw.limit(0).write.parquet(f"{folder}/trial_records/part0")
+    stream = spark.readStream.schema(raw.schema).parquet(f"{folder}/trial_records/*")
+    root = tempfile.mkdtemp(prefix="trialkit-stream-")
+    S.ingest_registry(spark, stream, root)
+    assert S.ingested_studies(spark, root).count() == 0
+    assert S.unexpected_status_counts(spark, root).count() == 0
+    extracts = read_table(spark, tables_dir("sf0.001"), "extracts")
+    counts = S.extract_quality_counts(spark, extracts, root)
+    assert counts.count() == extracts.count() and counts.where("rows <> 0").count() == 0

@@ -40,7 +40,7 @@ from trialkit.plans.loading import (
     study_condition_bridge,
 )
 from trialkit.plans.records import record_flags
-from trialkit.sources.tables import null_raw_tokens, output_root, read_table, table_path
+from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -126,14 +126,30 @@ def ingest_registry(spark: SparkSession, raw_stream: DataFrame, root: str) -> No
     _run(winner_stream(raw_stream), f"{root}/_checkpoint", on_batch)
 
 
+def _empty(spark: SparkSession, columns: list[tuple[str, str]]) -> DataFrame:
+    return literal_rows(spark, [], columns)
+
+
+_STUDY_TYPES = [(c, "date" if c == "start_date" else "string") for c in STUDY_COLUMNS]
+
+
 def ingested_studies(spark: SparkSession, root: str) -> DataFrame:
-    """Current studies of a streamed registry."""
-    return conform_studies(current_winners(spark, root)).select(*STUDY_COLUMNS)
+    """Current studies of a streamed registry (empty before any row arrived)."""
+    winners = current_winners(spark, root)
+    if winners is None:
+        return _empty(spark, _STUDY_TYPES)
+    return conform_studies(winners).select(*STUDY_COLUMNS)
 
 
 def ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Current studies, conditions and links of a streamed registry."""
     winners = current_winners(spark, root)
+    if winners is None:
+        return {
+            "studies": _empty(spark, _STUDY_TYPES),
+            "conditions": _empty(spark, [("condition_id", "bigint"), ("condition_name", "string")]),
+            "study_conditions": _empty(spark, [("study_key", "string"), ("condition_id", "bigint")]),
+        }
     names = _read_log(spark, root, "condition_names")
     pairs = names.join(winners.select("study_key", "record_id"), ["study_key", "record_id"], "left_semi").select(
         "study_key", "condition_name"
@@ -169,6 +185,8 @@ def count_unexpected_statuses(spark: SparkSession, raw_stream: DataFrame, root:
 def unexpected_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current studies per unexpected mapped status, from the delta log."""
     deltas = _read_log(spark, root, "status_deltas")
+    if deltas is None:
+        return _empty(spark, [("overall_status", "string"), ("number_of_studies", "bigint")])
     return (
         deltas.groupBy("overall_status")
         .agg(F.sum("delta").alias("number_of_studies"))
@@ -210,10 +228,19 @@ def extract_quality_counts(spark: SparkSession, extracts: DataFrame, root: str)
     """Current per-export quality counts; repeated keys = records minus keys the export wins."""
     zero = F.lit(0).cast("long")
     counts = _read_log(spark, root, "extract_counts")
+    if counts is None:
+        counts = _empty(
+            spark,
+            [("extract_id", "bigint"), ("rows", "bigint"), ("null_dates", "bigint"), ("bad_dates", "bigint"),
+             ("unexpected_statuses", "bigint"), ("no_conditions", "bigint"), ("batch_id", "int")],
+        )
     latest = counts.groupBy("extract_id").agg(
         F.max_by(F.struct("rows", "null_dates", "bad_dates", "unexpected_statuses", "no_conditions"), "batch_id").alias("c")
     ).select("extract_id", "c.*")
-    wins = _read_log(spark, root, "winner_deltas").groupBy("extract_id").agg(F.sum("delta").alias("wins"))
+    deltas = _read_log(spark, root, "winner_deltas")
+    if deltas is None:
+        deltas = _empty(spark, [("extract_id", "bigint"), ("delta", "bigint")])
+    wins = deltas.groupBy("extract_id").agg(F.sum("delta").alias("wins"))
     return (
         extracts.select("extract_id")
         .join(latest, "extract_id", "left")
