@@ -85,3 +85,16 @@ def test_incremental_merge_equals_full_load_and_is_idempotent(spark):
     assert incremental.apply_extracts(spark, raw, extracts, root) == version
     assert_same_rows(incremental.merged_studies(spark, root, version), loading.REGISTRY_STUDIES_SQL, d)
     assert os.path.isdir(f"{root}/state/v{version}/study_conditions")
+
+
+def test_empty_input_loads_and_analyses(spark):
+    root = tempfile.mkdtemp(prefix="trialkit-registry-")
+    raw = read_raw_records(spark, tables_dir("sf0.001")).limit(0)
+    sid, counts = publishing.load_and_publish(spark, raw, root)
+    assert counts["studies"] == counts["conditions"] == counts["study_conditions"] == 0
+    s, c, l = (t.limit(0) for t in analytics.stored_tables(spark, tables_dir("sf0.001")))
+    row = analytics.field_completeness(s).first()
+    assert row["total_studies"] == 0 and row["average_completeness"] is None
+    assert analytics.trials_by_type_phase(s).count() == 0
+    assert {r["metric"]: r["value"] for r in analytics.executive_summary(s, c, l).collect()}["Total Studies"] == 0
+    assert quality.run_audit(quality.audit_checks(s, c, l))[-1] == ("overall", True, 0)
