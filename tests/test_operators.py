@@ -75,3 +75,12 @@ def test_variant_clusters_on_loaded_conditions(spark):
     df = spark.createDataFrame([(n,) for n in names], "condition_name string")
     got = {r[0]: (r[1], r[2]) for r in variant_clusters(df, "condition_name", 8).collect()}
     assert got == brute_clusters(names, 8)
+
+
+def test_row_index_spreads_a_run_of_copies(spark):
+    rows = [(5, "copy")] * 3000 + [(1, "a"), (9, "z")]
+    df = spark.createDataFrame(rows, "o long, t string")
+    indexed = with_row_index(df, ["o"], "i", start=0, num_partitions=4)
+    got = sorted((r["o"], r["i"]) for r in indexed.collect())
+    assert [i for _, i in got] == list(range(len(rows)))
+    assert got[0] == (1, 0) and got[-1] == (9, len(rows) - 1)

@@ -35,20 +35,25 @@ def with_row_index(
     partition ``p`` holds only keys below those of partition ``p+1``.  Per
     partition row counts (one row per partition, a bounded broadcast) give each
     partition its offset; rows are then numbered inside their own partition.
-    Equal order values must be interchangeable rows (their relative order is free).
+    Equal order values must be interchangeable rows (their relative order is free);
+    a row id breaks their ties, so a long run of equal values (copies of one
+    record) is spread over several ranges instead of landing in one task.
     """
     n = _range_count(df, num_partitions)
+    order = [*order_by, "_tie"]
     ranged = checkpoint(
-        df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *order)
+        .withColumn("_part", F.spark_partition_id())
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_part").orderBy(*order_by)
+    local = Window.partitionBy("_part").orderBy(*order)
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn(index_col, (F.col("_offset") + F.row_number().over(local) + F.lit(start - 1)).cast("long"))
-        .drop("_part", "_offset")
+        .drop("_part", "_offset", "_tie")
     )
 
 
