@@ -86,12 +86,15 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct studies, organisations and condition names of a fresh load."""
     return approx_distinct_counts(_kept(spark, tables_dir))
 
 
 def approx_top_conditions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty conditions with the most studies, from a frequent-items sketch."""
     return approx_top_conditions(_kept(spark, tables_dir))
 
 
 def approx_days_since_start_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days since start per status."""
     return approx_days_since_start_quantiles(_kept(spark, tables_dir))

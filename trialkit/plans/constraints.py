@@ -134,6 +134,7 @@ def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def constraint_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of every column the stored tables require."""
     t = _stored(spark, tables_dir)
     named = {f"legacy_{k}": v for k, v in t.items()}
     required = {f"legacy_{k}": v for k, v in REQUIRED_COLUMNS.items()}
@@ -141,18 +142,22 @@ def constraint_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constraint_domain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored studies whose status is outside the allowed list."""
     return status_domain_violations(_stored(spark, tables_dir)["studies"])
 
 
 def constraint_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored values longer than their column's limit."""
     return length_violations(_stored(spark, tables_dir)["studies"])
 
 
 def constraint_unique_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values held by more than one row where uniqueness is required."""
     return unique_key_violations(*stored_tables(spark, tables_dir))
 
 
 def constraint_foreign_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link pairs whose study or condition does not exist."""
     return foreign_key_violations(*stored_tables(spark, tables_dir))
 
 

@@ -44,10 +44,12 @@ def delivered_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def csv_scan_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded CSV files as text cells by file, record and column."""
     return csv_cells(csv_records(read_table(spark, tables_dir, "csv_files")))
 
 
 def csv_scan_inferred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded CSV cells with a type inferred per file and column."""
     return infer_cell_types(csv_cells(csv_records(read_table(spark, tables_dir, "csv_files"))))
 
 

@@ -61,6 +61,7 @@ def flat_load_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flat_conditions_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-generation condition pairs: comma split, case kept, per positional study id."""
     return flat_conditions(_positioned(spark, tables_dir))
 
 

@@ -240,52 +240,64 @@ def _kept(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
 
 
 def organization_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every organisation of a fresh load: studies, conditions, completion, date range."""
     return organization_summary(_kept(spark, tables_dir))
 
 
 def condition_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every condition of a fresh load: studies, coverage, completed and recruiting."""
     return condition_summary(_kept(spark, tables_dir))
 
 
 def condition_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated studies of a fresh load per condition and start year."""
     return condition_by_year(_kept(spark, tables_dir))
 
 
 def condition_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies sharing each pair of conditions."""
     return condition_cooccurrence(_kept(spark, tables_dir))
 
 
 def duplicate_group_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freshly loaded studies sharing title and organisation with another study."""
     return duplicate_group_members(_kept(spark, tables_dir))
 
 
 def title_variant_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles of one organisation that differ only in case or spacing."""
     return title_variant_groups(_kept(spark, tables_dir))
 
 
 def snapshot_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fresh load against the stored export: added, removed, changed or same."""
     new = _kept(spark, tables_dir, include_org=False, date_mode="strict")
     return snapshot_reconciliation(new, read_table(spark, tables_dir, "legacy_studies"))
 
 
 def studies_by_age_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies of a fresh load per age group."""
     return studies_by_age_group(_kept(spark, tables_dir))
 
 
 def sponsor_class_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies of a fresh load by organisation class and study type."""
     return sponsor_class_summary(_kept(spark, tables_dir))
 
 
 def status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies per (stored status, new status) pair between the stored export and a fresh load."""
     new = _kept(spark, tables_dir, include_org=False, date_mode="strict")
     return status_transitions(new, read_table(spark, tables_dir, "legacy_studies"))
 
 
 def condition_variant_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of condition names that are spelling variants of each other."""
     return condition_variant_clusters(_kept(spark, tables_dir))
 
 
 def organization_variant_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of organisation names that are spelling or punctuation variants."""
     return organization_variant_clusters(_kept(spark, tables_dir))
 
 

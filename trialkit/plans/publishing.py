@@ -182,4 +182,5 @@ def export_analytics(spark: SparkSession, studies: DataFrame, conditions: DataFr
 
 
 def analytics_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ten analytics queries on the stored tables and export each as a headed CSV folder."""
     return export_analytics(spark, *A.stored_tables(spark, tables_dir), out_dir=f"{output_root(spark)}/analytics_export")

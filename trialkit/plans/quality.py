@@ -196,39 +196,48 @@ def quality_audit_report(
 
 
 def dq_duplicate_conditions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition names stored under more than one row."""
     return duplicate_condition_names(read_table(spark, tables_dir, "legacy_conditions"))
 
 
 def dq_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct dangling condition ids and study keys in the link table."""
     return orphans(*stored_tables(spark, tables_dir))
 
 
 def dq_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty titles, organisations, statuses and start dates of stored studies."""
     return completeness(read_table(spark, tables_dir, "legacy_studies"))
 
 
 def dq_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and future start dates of stored studies."""
     return date_check(read_table(spark, tables_dir, "legacy_studies"))
 
 
 def dq_condition_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored studies with no condition or more than ten, from the study table."""
     s, _, l = stored_tables(spark, tables_dir)
     return condition_outliers(s, l)
 
 
 def dq_condition_outliers_links_only_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition outliers grouping the link table alone, as the original audit did."""
     return condition_outliers_links_only(read_table(spark, tables_dir, "legacy_links"))
 
 
 def dq_duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of (title, organisation) groups holding several stored studies."""
     return duplicate_groups(read_table(spark, tables_dir, "legacy_studies"))
 
 
 def dq_duplicate_details_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest (title, organisation) groups with their distinct start dates."""
     return duplicate_details(read_table(spark, tables_dir, "legacy_studies"))
 
 
 def quality_audit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the six checks, write the verdicts and return them with an overall verdict."""
     out_dir = f"{output_root(spark)}/quality_audit/{time.strftime('%Y%m%dT%H%M%S')}-{time.time_ns() % 10**9:09d}"
     return quality_audit_report(spark, *stored_tables(spark, tables_dir), out_dir=out_dir)
 

@@ -231,30 +231,37 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def study_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw record's study key (title, full title, organisation, start date)."""
     return record_keys(_records(spark, tables_dir))
 
 
 def study_key_original_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw record's key with the organisation slot empty, as the original loader made it."""
     return record_keys(_records(spark, tables_dir), include_org=False)
 
 
 def parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw record's start date parsed leniently and strictly."""
     return parse_dates(distinct_records(read_table(spark, tables_dir, "trial_records")))
 
 
 def map_statuses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw record's status with rare statuses mapped to nearby ones."""
     return map_statuses(distinct_records(read_table(spark, tables_dir, "trial_records")))
 
 
 def normalize_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export's delivered headers normalised and mapped to study columns."""
     return normalize_headers(read_table(spark, tables_dir, "extracts"))
 
 
 def extract_manifest_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each export against its manifest: row counts, missing columns, extra headers, lateness."""
     return manifest_check(read_table(spark, tables_dir, "extracts"), read_table(spark, tables_dir, "trial_records"))
 
 
 def extract_quality_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export: distinct records and the data problems they bring."""
     return extract_quality_metrics(read_table(spark, tables_dir, "extracts"), _records(spark, tables_dir))
 
 

@@ -263,18 +263,21 @@ def _stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def streaming_registry_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw rows into the deduplicated study table; return its current state."""
     root = _stream_root(spark, "registry_ingest", tables_dir)
     ingest_registry(spark, stream_table(spark, tables_dir, "trial_records"), root)
     return ingested_studies(spark, root)
 
 
 def streaming_unexpected_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw rows and keep studies per unexpected status current, with retractions."""
     root = _stream_root(spark, "unexpected_status_counts", tables_dir)
     count_unexpected_statuses(spark, stream_table(spark, tables_dir, "trial_records"), root)
     return unexpected_status_counts(spark, root)
 
 
 def streaming_extract_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw rows and keep per-export quality counts current."""
     root = _stream_root(spark, "extract_quality", tables_dir)
     track_extract_quality(spark, stream_table(spark, tables_dir, "trial_records"), root)
     return extract_quality_counts(spark, read_table(spark, tables_dir, "extracts"), root)
