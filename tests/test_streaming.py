@@ -51,17 +51,20 @@ def test_registry_ingest_equals_batch_load(spark, split_input):
     assert_same_rows(S.ingested_tables(spark, root)["studies"], loading.REGISTRY_STUDIES_SQL, tables_dir("odd"))
 
 
-def test_unexpected_status_counts_retract(spark, split_input):
+def test_unexpected_status_counts_retract(spark, split_input, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
     _, folder = split_input
     root = tempfile.mkdtemp(prefix="trialkit-stream-")
     S.count_unexpected_statuses(spark, stream_of(spark, folder), root)
     winners = spark.read.parquet(f"{root}/winners")
     replaced = winners.groupBy("study_key").count().where(F.col("count") > 1)
     assert replaced.count() > 0
+    assert spark.read.parquet(f"{root}/winners_compact").select("upto").distinct().count() == 2
     assert_same_rows(S.unexpected_status_counts(spark, root), loading.UNEXPECTED_STATUS_COUNTS_SQL, tables_dir("odd"))
 
 
-def test_extract_quality_equals_batch(spark, split_input):
+def test_extract_quality_equals_batch(spark, split_input, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 3)
     _, folder = split_input
     root = tempfile.mkdtemp(prefix="trialkit-stream-")
     S.track_extract_quality(spark, stream_of(spark, folder), root)

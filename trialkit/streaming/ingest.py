@@ -89,26 +89,75 @@ def winner_stream(raw_stream: DataFrame) -> DataFrame:
     return keep_first(fingerprint(null_raw_tokens(raw_stream)), "study_key", "record_id")
 
 
+# Every this many micro-batches the winners log is compacted to one row per key.
+COMPACT_EVERY = 10
+
+
+def _compacted_upto(spark: SparkSession, root: str, before: int | None) -> int | None:
+    """The newest compaction covering only batches before ``before`` (all when None)."""
+    try:
+        marks = spark.read.parquet(f"{root}/winners_compact").select("upto").distinct()
+    except Exception:
+        return None
+    if before is not None:
+        marks = marks.where(F.col("upto") < before)
+    row = marks.agg(F.max("upto").alias("m")).first()
+    return None if row is None else row["m"]
+
+
+def _winners_before(spark: SparkSession, root: str, before: int | None) -> DataFrame | None:
+    """All winner rows of batches before ``before``: newest compaction plus later log batches."""
+    upto = _compacted_upto(spark, root, before)
+    log_rows = _read_log(spark, root, "winners", before=before)
+    if log_rows is not None and upto is not None:
+        log_rows = log_rows.where(F.col("batch_id") > upto)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{root}/winners_compact").where(F.col("upto") == upto).drop("upto"))
+    if log_rows is not None:
+        parts.append(log_rows.drop("batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _previous_winners(spark: SparkSession, root: str, batch_id: int, keys: DataFrame) -> DataFrame | None:
-    earlier = _read_log(spark, root, "winners", before=batch_id)
+    earlier = _winners_before(spark, root, batch_id)
     if earlier is None:
         return None
-    touched = earlier.join(keys, "study_key", "left_semi").drop("batch_id")
+    touched = earlier.join(keys, "study_key", "left_semi")
     return keep_first(touched, "study_key", "record_id")
 
 
-def _record_winners(spark: SparkSession, root: str, batch_df: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """Write this batch's new winners; return them (read back) and the winners they replace."""
+def _record_winners(
+    spark: SparkSession, root: str, batch_df: DataFrame, batch_id: int, compact_every: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Write this batch's new winners; return them (read back) and the winners they replace.
+
+    Every ``compact_every`` batches the winners up to this batch are compacted
+    to one row per key, so later lookups read that plus the batches after it,
+    not the whole history.  Compaction is recomputed identically on replay.
+    """
+    compact_every = COMPACT_EVERY if compact_every is None else compact_every
     path = _batch_path(root, "winners", batch_id)
     batch_df.write.mode("overwrite").parquet(path)
     new = spark.read.parquet(path)
-    return new, _previous_winners(spark, root, batch_id, new.select("study_key"))
+    previous = _previous_winners(spark, root, batch_id, new.select("study_key"))
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        everything = _winners_before(spark, root, batch_id + 1)
+        keep_first(everything, "study_key", "record_id").write.mode("overwrite").parquet(
+            f"{root}/winners_compact/upto={batch_id}"
+        )
+    return new, previous
 
 
 def current_winners(spark: SparkSession, root: str) -> DataFrame | None:
-    """The winning raw record of every study key, from the winners log."""
-    logged = _read_log(spark, root, "winners")
-    return None if logged is None else keep_first(logged.drop("batch_id"), "study_key", "record_id")
+    """The winning raw record of every study key, from the compacted and logged winners."""
+    rows = _winners_before(spark, root, None)
+    return None if rows is None else keep_first(rows, "study_key", "record_id")
 
 
 # ------------------------------------------------------------ registry ingest
