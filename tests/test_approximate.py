@@ -6,7 +6,7 @@ from conftest import tables_dir
 from helpers import duckdb_rows
 from trialkit.plans import approximate
 from trialkit.plans.loading import REGISTRY_STUDIES_SQL, STUDY_CONDITION_PAIRS_SQL
-from trialkit.plans.reference_sql import loaded_ctes
+from trialkit.plans.sql_rules import loaded_ctes
 
 SCALES = ["sf0.01", "odd"]
 

@@ -40,7 +40,7 @@ def test_study_key_changes_with_date_and_writes_nan_for_nulls(spark):
     assert keys[2] == keys[3]
 
 
-def test_split_conditions_reference_cases(spark):
+def test_split_conditions_basic_cases(spark):
     rows = [("s1", "Diabetes, asthma|Cold,  x "), ("s2", None), ("s3", "A, bb, ccc"), ("s4", "   \t ")]
     df = spark.createDataFrame(rows, "k string, c string").select("k", split_conditions("c").alias("n"))
     got = {r["k"]: sorted(r["n"]) for r in df.collect()}

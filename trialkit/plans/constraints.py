@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trialkit.functions.statuses import TABLE_ALLOWED_STATUSES
 from trialkit.plans.analytics import stored_tables
-from trialkit.plans.reference_sql import ALLOWED_STATUSES_SQL
+from trialkit.plans.sql_rules import ALLOWED_STATUSES_SQL
 from trialkit.sources.tables import output_root
 
 # Columns each stored table requires to be present.
@@ -168,7 +168,7 @@ def cascade_delete_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# ------------------------------------------------------- reference statements
+# ------------------------------------------------------- result statements (DuckDB)
 
 NULL_COUNTS_SQL = """
 SELECT 'legacy_studies' AS table_name, 'study_key' AS column_name, count(*) FILTER (WHERE study_key IS NULL) AS null_count FROM legacy_studies

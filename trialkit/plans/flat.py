@@ -15,7 +15,7 @@ from trialkit.functions.conditions import split_conditions
 from trialkit.functions.dates import lenient_date
 from trialkit.functions.text import CSV_NULL_TOKENS, null_tokens_to_null
 from trialkit.operators.indexing import with_row_index
-from trialkit.plans.reference_sql import CSV_NULL_TOKENS_SQL, RAW_NULLED_SQL, lenient_date_sql, strip_sql
+from trialkit.plans.sql_rules import CSV_NULL_TOKENS_SQL, RAW_NULLED_SQL, lenient_date_sql, strip_sql
 from trialkit.sources.tables import null_raw_tokens, output_root, read_table
 
 
@@ -65,7 +65,7 @@ def flat_conditions_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_conditions(_positioned(spark, tables_dir))
 
 
-# ------------------------------------------------------- reference statements
+# ------------------------------------------------------- result statements (DuckDB)
 
 _POSITIONED = "SELECT *, row_number() OVER (ORDER BY record_id) - 1 AS study_id FROM trial_records"
 

@@ -28,7 +28,7 @@ from trialkit.functions.keys import study_key
 from trialkit.functions.statuses import LOADER_VALID_STATUSES, is_valid_status, map_status
 from trialkit.operators.dedup import keep_first
 from trialkit.operators.indexing import with_row_index
-from trialkit.plans.reference_sql import STUDY_COLUMNS_SQL, VALID_STATUSES_SQL, loaded_ctes
+from trialkit.plans.sql_rules import STUDY_COLUMNS_SQL, VALID_STATUSES_SQL, loaded_ctes
 from trialkit.sources.tables import read_raw_records
 
 log = logging.getLogger(__name__)
@@ -182,7 +182,7 @@ def unexpected_statuses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unexpected_statuses(kept_studies(read_raw_records(spark, tables_dir)))
 
 
-# ------------------------------------------------------- reference statements
+# ------------------------------------------------------- result statements (DuckDB)
 
 REGISTRY_STUDIES_SQL = f"WITH {loaded_ctes()} SELECT {STUDY_COLUMNS_SQL} FROM studies"
 REGISTRY_STUDIES_ORIGINAL_KEYS_SQL = (

@@ -17,7 +17,7 @@ from trialkit.functions.conditions import split_conditions
 from trialkit.functions.numbers import pct, round_ratio
 from trialkit.operators.variants import variant_clusters
 from trialkit.plans.loading import kept_studies, study_condition_pairs
-from trialkit.plans.reference_sql import loaded_ctes, pct_sql, round1_sql
+from trialkit.plans.sql_rules import loaded_ctes, pct_sql, round1_sql
 from trialkit.plans.settings import REFERENCE_DATE
 from trialkit.sources.tables import read_raw_records, read_table
 
@@ -301,7 +301,7 @@ def organization_variant_clusters_job(spark: SparkSession, tables_dir: str) -> D
     return organization_variant_clusters(_kept(spark, tables_dir))
 
 
-# ------------------------------------------------------- reference statements
+# ------------------------------------------------------- result statements (DuckDB)
 
 ORGANIZATION_SUMMARY_SQL = f"""WITH {loaded_ctes()},
 o AS (SELECT org_name, count(*) AS n, count(*) FILTER (WHERE overall_status = 'COMPLETED') AS completed,

@@ -242,7 +242,7 @@ def quality_audit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_audit_report(spark, *stored_tables(spark, tables_dir), out_dir=out_dir)
 
 
-# ------------------------------------------------------- reference statements
+# ------------------------------------------------------- result statements (DuckDB)
 
 _AS_OF = f"DATE '{REFERENCE_DATE.isoformat()}'"
 

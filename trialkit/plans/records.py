@@ -18,7 +18,7 @@ from trialkit.functions.keys import study_key
 from trialkit.functions.statuses import LOADER_VALID_STATUSES, TABLE_ALLOWED_STATUSES, is_valid_status, map_status
 from trialkit.functions.text import normalize_header, null_tokens_to_null
 from trialkit.operators.indexing import with_later_min
-from trialkit.plans.reference_sql import (
+from trialkit.plans.sql_rules import (
     ALLOWED_STATUSES_SQL,
     NULL_TOKENS_SQL,
     RAW_NULLED_SQL,
@@ -276,7 +276,7 @@ def quarantine_invalid_records_job(spark: SparkSession, tables_dir: str) -> Data
     return spark.read.parquet(f"{root}/quarantined").select("record_id", "reasons")
 
 
-# ------------------------------------------------------- reference statements
+# ------------------------------------------------------- result statements (DuckDB)
 
 _DISTINCT_RAW = "SELECT DISTINCT * FROM trial_records"
 
