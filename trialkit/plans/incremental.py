@@ -7,7 +7,8 @@ smallest ``record_id`` - so a late extract carrying an earlier record replaces
 the study's columns, conditions and links, and re-applying an extract changes
 nothing (the merge is idempotent).
 
-Each applied extract produces a new state version folder (studies,
+Raw rows are first staged partitioned by extract, so applying one extract
+reads only that extract's rows.  Each applied extract produces a new state version folder (studies,
 conditions and links derived from it) and only then appends a row to the
 applied-extracts log, which is the commit point.  A restart reads the log,
 resumes from the last committed version and skips extracts already applied.
@@ -60,7 +61,11 @@ def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, roo
             version = max(version, row["version"])
     # The manifest holds one row per export: this is the schedule, not the data.
     schedule = [r["extract_id"] for r in extracts.orderBy("received_at", "extract_id").select("extract_id").collect()]
-    records = null_raw_tokens(raw)
+    # Raw rows are staged once, partitioned by export, so each step reads only its own export.
+    staged = f"{root}/incoming"
+    if not done:
+        raw.write.mode("overwrite").partitionBy("extract_id").parquet(staged)
+    records = null_raw_tokens(spark.read.parquet(staged).withColumn("extract_id", F.col("extract_id").cast("long")))
     for extract_id in schedule:
         if extract_id in done:
             continue
