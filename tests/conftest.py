@@ -1,9 +1,13 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# The package lives beside this folder; make it importable however pytest is started.
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
