@@ -14,9 +14,9 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trialkit.functions.statuses import LOADER_VALID_STATUSES, is_valid_status
+from trialkit.functions.statuses import LOADER_VALID_STATUSES, TABLE_ALLOWED_STATUSES, is_valid_status
 from trialkit.plans import analytics as A
-from trialkit.plans.constraints import LENGTH_LIMITS, length_violations, status_domain_violations
+from trialkit.plans.constraints import LENGTH_LIMITS
 from trialkit.plans.loading import (
     STUDY_COLUMNS,
     condition_dimension,
@@ -39,20 +39,17 @@ class LoadRejected(RuntimeError):
 
 
 def rule_violations(studies: DataFrame) -> DataFrame:
-    """Violations per rule and column: not null, allowed status, column width."""
-    nulls = studies.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED_STUDY_COLUMNS]).unpivot(
-        [], list(REQUIRED_STUDY_COLUMNS), "column_name", "violations"
-    ).select(F.lit("not_null").alias("rule"), "column_name", "violations")
-    domain = status_domain_violations(studies).agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit("status_domain").alias("rule"), F.lit("overall_status").alias("column_name"), "violations"
+    """Violations per rule and column (not null, allowed status, column width), in one pass."""
+    status = F.col("overall_status")
+    checks = [("not_null", c, F.col(c).isNull()) for c in REQUIRED_STUDY_COLUMNS]
+    checks.append(("status_domain", "overall_status", status.isNotNull() & ~status.isin(list(TABLE_ALLOWED_STATUSES))))
+    checks += [("length", c, F.length(c) > n) for c, n in LENGTH_LIMITS]
+    counts = studies.agg(*[F.count_if(cond).alias(f"{rule}:{col}") for rule, col, cond in checks])
+    names = [f"{rule}:{col}" for rule, col, _ in checks]
+    long = counts.unpivot([], names, "check", "violations")
+    return long.select(
+        F.split("check", ":")[0].alias("rule"), F.split("check", ":")[1].alias("column_name"), "violations"
     )
-    lengths = (
-        length_violations(studies, LENGTH_LIMITS)
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit("length").alias("rule"), "column_name", "violations")
-    )
-    return nulls.unionByName(domain).unionByName(lengths)
 
 
 def load_and_publish(
