@@ -57,6 +57,19 @@ def test_connected_components_chains_and_isolated(spark):
     assert got["lonely"] == "lonely"
 
 
+def test_connected_components_long_path_with_small_ids_at_both_ends(spark):
+    # Ids 0 and 1 sit at the ends; the ids between them fall towards node 1.
+    path = [0, *range(400, 101, -1), 1]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert got == dict.fromkeys(path, 0)
+
+
+def test_connected_components_without_edges(spark):
+    edges = spark.createDataFrame([(None, 1), (2, 2)], "src long, dst long")
+    assert connected_components(edges).count() == 0
+
+
 def test_variant_clusters_small_cases(spark):
     names = [
         "Diabetes Type 2", "diabetes type-2", "Diabetes Type 3", "diabetestype2x", "Asthma",

@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph by min-label propagation."""
+"""Connected components of an undirected graph by alternating large-star and small-star steps."""
 
 from __future__ import annotations
 
@@ -8,47 +8,41 @@ from pyspark.sql import functions as F
 from trialkit.operators.lineage import checkpoint
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node next to it (itself included)."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_iterations: int = 200) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    lower = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return lower.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` has columns ``src`` and ``dst``; ``nodes`` (column ``node``) adds
-    isolated nodes.  Each round sends labels along every edge, keeps the
-    minimum per node (a partially aggregated group-by) and then jumps each
-    label to its own label (pointer jumping), which shortens long chains.
-    Every round is checkpointed, so lineage stays flat and a lost executor
-    only repeats one round.  Returns columns ``node`` and ``component``.
+    isolated nodes.  The two steps alternate until the edges no longer change;
+    they then form one star per component.  The number of rounds grows with the
+    logarithm of the longest chain, and there is no limit on it.  Every round is
+    checkpointed, so lineage stays flat and a lost executor only repeats one
+    round.  Returns columns ``node`` and ``component``.
     """
-    e = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = checkpoint(both)
-    all_nodes = both.select(F.col("a").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = checkpoint(all_nodes.distinct().withColumn("label", F.col("node")))
-
-    for _ in range(max_iterations):
-        sent = both.join(labels, both.a == labels.node).select(F.col("b").alias("node"), "label")
-        merged = (
-            labels.select("node", "label", F.col("label").alias("old"))
-            .unionByName(sent.withColumn("old", F.lit(None).cast(labels.schema["label"].dataType)))
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        )
-        target = merged.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = merged.join(target, merged.label == target.t_node, "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
-            "old",
-        )
-        jumped = checkpoint(jumped)
-        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise ComponentsDidNotConverge(f"labels still changing after {max_iterations} rounds")
+    pairs = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    stars = checkpoint(pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("a") != F.col("b"))).distinct())
+    summary = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))]
+    before, now = None, stars.agg(*summary).first()
+    while now != before:
+        stars = checkpoint(_small_star(_large_star(stars)))
+        before, now = now, stars.agg(*summary).first()
+    labels = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    labels = labels.unionByName(centres)
+    if nodes is None:
+        return labels
+    known = labels.unionByName(nodes.select("node", F.col("node").alias("component")))
+    return known.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("component").alias("component"))
