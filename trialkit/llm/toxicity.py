@@ -28,9 +28,14 @@ FILTERS = 8
 # Bounds on the labelled texts that the classifier learns from.
 TOXIC_TEXTS = 3000
 OTHER_TEXTS = 6000
-EPOCHS = 6
+# Words in fewer learned texts than this are ignored.
+LEAST_TEXTS = 4
+# Texts of average toxicity that every word is taken to occur in besides its own.
+PRIOR_TEXTS = 20
+EPOCHS = 3
 BATCH_TEXTS = 64
-LEARNING_RATE = 0.02
+INITIAL_SPREAD = 0.02
+LEARNING_RATE = 0.04
 THRESHOLD = 0.7
 WORDS_AT_ONCE = 1 << 19
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -57,18 +62,18 @@ def _joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 class ToxicityModel:
     def __init__(self, seed: int = 5):
         random = np.random.default_rng(seed)
-        self.embedding = random.normal(0, 0.1, (BUCKETS, EMBEDDING)).astype(np.float32)
+        self.embedding = random.normal(0, INITIAL_SPREAD, (BUCKETS, EMBEDDING)).astype(np.float32)
         self.filters = [random.normal(0, 0.3, (w * EMBEDDING, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.biases = np.zeros(FILTERS * len(WIDTHS), np.float32)
         self.output = random.normal(0, 0.3, FILTERS * len(WIDTHS)).astype(np.float32)
         self.offset = np.zeros(1, np.float32)
+        self.known = np.zeros(BUCKETS, bool)
         self.word_languages = np.zeros((BUCKETS, 1), np.float32)
         self.thresholds = np.zeros(1)
 
     def _pooled(self, words: np.ndarray, starts: np.ndarray, places: bool = False):
         """Largest response of every filter in every text, and where it was."""
-        vectors = self.embedding[words]
-        vectors[words == 0] = 0
+        vectors = self.embedding[words] * self.known[words][:, None]
         vectors = np.concatenate([vectors, np.zeros((max(WIDTHS), EMBEDDING), np.float32)])
         responses = np.concatenate(
             [
@@ -97,6 +102,17 @@ class ToxicityModel:
         self.thresholds = np.zeros(len(names))
         order = random.permutation(len(texts))
         held, train = order[: len(order) // 5], order[len(order) // 5 :]
+        in_texts, in_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        for i in train:
+            in_texts[np.unique(texts[i])] += 1
+            in_toxic[np.unique(texts[i])] += toxic[i]
+        self.known = in_texts >= LEAST_TEXTS
+        # One embedding dimension starts as a word's smoothed log-odds of toxic texts, and one filter reads it.
+        share = np.clip(toxic[train].mean(), 0.01, 0.99)
+        odds = (in_toxic + PRIOR_TEXTS * share) / (in_texts - in_toxic + PRIOR_TEXTS * (1 - share))
+        self.embedding[:, 0] = np.log(odds * (1 - share) / share)
+        self.filters[0][:, 0] = np.eye(EMBEDDING)[0]
+        self.output[0] = 1
         weight = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-3), 0.5 / max(1 - toxic.mean(), 1e-3))
         parameters = [self.embedding, *self.filters, self.biases, self.output, self.offset]
         squares = [np.full(p.shape, 1e-6, np.float32) for p in parameters]
@@ -118,7 +134,7 @@ class ToxicityModel:
                     for k in range(w):
                         ids = padded[places + k]
                         part = slice(k * EMBEDDING, (k + 1) * EMBEDDING)
-                        slope[part] = np.einsum("tf,tfe->ef", own, self.embedding[ids] * (ids > 0)[..., None])
+                        slope[part] = np.einsum("tf,tfe->ef", own, self.embedding[ids] * self.known[ids][..., None])
                         touched.append(ids.ravel())
                         slopes.append((own[..., None] * f[part].T[None]).reshape(-1, EMBEDDING))
                     filter_slopes.append(slope)
@@ -131,11 +147,6 @@ class ToxicityModel:
                 for parameter, square, slope in zip(parameters[1:], squares[1:], others):
                     square += slope**2
                     parameter -= LEARNING_RATE * slope / np.sqrt(square)
-        # Words never seen in training must not set off a filter.
-        seen = np.zeros(BUCKETS, bool)
-        for i in train:
-            seen[texts[i]] = True
-        self.embedding[~seen] = 0
         if len(held):
             logits, guessed = self.logits([texts[i] for i in held])
             overall = self._best_threshold(logits, toxic[held])
