@@ -6,7 +6,7 @@ import unicodedata
 
 
 def fold(name: str) -> str:
-    return "".join(ch for ch in name.lower() if unicodedata.category(ch)[0] in ("L", "N"))
+    return "".join(ch for ch in name.lower() if (unicodedata.category(ch)[0] == "L" or unicodedata.category(ch) == "Nd"))
 
 
 def digits(text: str) -> str:

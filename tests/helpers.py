@@ -11,6 +11,10 @@ import duckdb
 TABLES = ("trial_records", "extracts", "csv_files", "legacy_studies", "legacy_conditions", "legacy_links")
 
 
+def tables_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_rows(sql: str, tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

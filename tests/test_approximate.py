@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import tables_dir
-from helpers import duckdb_rows
+from helpers import tables_dir, duckdb_rows
 from trialkit.plans import approximate
 from trialkit.plans.loading import REGISTRY_STUDIES_SQL, STUDY_CONDITION_PAIRS_SQL
 from trialkit.plans.sql_rules import loaded_ctes

@@ -1,8 +1,10 @@
 """Parsing uploaded CSV text.  All file contents here are made up for the test."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
-from trialkit.plans.csv_ingest import delivered_records
+from trialkit.plans.csv_ingest import delivered_records, ingest_deliveries
 from trialkit.sources.csv_text import csv_cells, csv_records, infer_cell_types
 
 HEADER = "Brief Title,Organization Full Name,OVERALL STATUS ,Phase,Conditions,Enrollment"
@@ -66,3 +68,32 @@ def test_inferred_types(spark):
     assert types[(1, "Brief Title")] == "string"
     assert types[(3, "a")] == "bigint"
     assert typed.where(F.col("inferred_type") == "bigint").where(F.col("long_value").isNull() & F.col("value").isNotNull()).count() == 0
+
+
+def cells_of(spark, content):
+    files = spark.createDataFrame([(1, content)], "file_id long, content string")
+    return [(r["record_no"], r["header"], r["value"]) for r in csv_cells(csv_records(files)).collect()]
+
+
+def test_only_line_feeds_end_records(spark):
+    assert cells_of(spark, "a,b\n1\r2,3\r\n") == [(1, "a", "1\r2"), (1, "b", "3")]
+
+
+def test_text_after_a_closing_quote_is_kept(spark):
+    assert cells_of(spark, 'a,b\n"x ""y"""z,"1,\n2"\n') == [(1, "a", 'x "y"z'), (1, "b", "1,\n2")]
+
+
+def test_types_hold_every_value(spark):
+    content = "day,none,long,flag\n2021-02-30,NA,12345678901234567890,true\n2021-02-01,,1,FALSE\n"
+    files = spark.createDataFrame([(1, content)], "file_id long, content string")
+    typed = infer_cell_types(csv_cells(csv_records(files))).select("header", "inferred_type").distinct()
+    assert dict(map(tuple, typed.collect())) == {"day": "string", "none": "string", "long": "string", "flag": "boolean"}
+
+
+def test_delivering_a_file_again_replaces_its_rows(spark):
+    root = tempfile.mkdtemp(prefix="trialkit-deliveries-")
+    first = spark.createDataFrame([(1, "Brief Title\nA\nB\n"), (2, "Brief Title\nC\n")], "file_id long, content string")
+    assert ingest_deliveries(spark, first, root).count() == 3
+    again = spark.createDataFrame([(1, "Brief Title\nbad,row\n")], "file_id long, content string")
+    assert ingest_deliveries(spark, again, root).count() == 0
+    assert [r["brief_title"] for r in ingest_deliveries(spark, first.where("file_id = 2"), root).collect()] == ["C"]

@@ -4,7 +4,7 @@ import random
 
 
 from brute_force import variant_clusters as brute_clusters
-from conftest import tables_dir
+from helpers import tables_dir
 from trialkit.operators.components import connected_components
 from trialkit.operators.dedup import keep_first
 from trialkit.operators.indexing import with_later_min, with_row_index

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import tables_dir
+from helpers import tables_dir
 from trialkit.plans import analytics, approximate, constraints, loading, profiles, quality, records
 
 READ_ONLY_JOBS = [

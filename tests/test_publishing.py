@@ -6,10 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
-from helpers import assert_same_rows
+from helpers import assert_same_rows, tables_dir
 from trialkit.plans import analytics, incremental, loading, publishing, quality
 from trialkit.sources.snapshots import latest_snapshot_id, read_snapshot
+from trialkit.sources.export import export_csv
 from trialkit.sources.tables import read_raw_records, read_table
 
 
@@ -78,7 +78,8 @@ def test_incremental_merge_equals_full_load_and_is_idempotent(spark):
     d = tables_dir("sf0.001")
     raw, extracts = read_table(spark, d, "trial_records"), read_table(spark, d, "extracts")
     first = extracts.orderBy("received_at", "extract_id").limit(1)
-    v1 = incremental.apply_extracts(spark, raw, first, root)
+    # The first run sees the first export's rows only; the others arrive later.
+    v1 = incremental.apply_extracts(spark, raw.join(first, "extract_id", "left_semi").select(*raw.columns), first, root)
     assert v1 == 1
     version = incremental.apply_extracts(spark, raw, extracts, root)
     assert version == extracts.count()
@@ -98,3 +99,20 @@ def test_empty_input_loads_and_analyses(spark):
     assert analytics.trials_by_type_phase(s).count() == 0
     assert {r["metric"]: r["value"] for r in analytics.executive_summary(s, c, l).collect()}["Total Studies"] == 0
     assert quality.run_audit(quality.audit_checks(s, c, l))[-1] == ("overall", True, 0)
+
+
+def test_export_keeps_outer_spaces(spark):
+    out = tempfile.mkdtemp(prefix="trialkit-export-")
+    export_csv(spark.createDataFrame([(" a ", "b\t")], "x string, y string"), f"{out}/t")
+    back = spark.read.option("header", "true").csv(f"{out}/t").first()
+    assert tuple(back) == (" a ", "b\t")
+
+
+def test_new_conditions_are_numbered_on(spark):
+    table = tempfile.mkdtemp(prefix="trialkit-append-") + "/t"
+    stored = spark.createDataFrame([(7, "flu", False)], "condition_id long, condition_name string, appended boolean")
+    stored.write.parquet(table)
+    names = spark.createDataFrame([("cold",), ("asthma",), ("flu",), ("cold",)], "condition_name string")
+    expected = [(7, "flu", False), (8, "asthma", True), (9, "cold", True)]
+    assert sorted(map(tuple, publishing.append_new_conditions(names, table).collect())) == expected
+    assert sorted(map(tuple, publishing.append_new_conditions(names, table).collect())) == expected

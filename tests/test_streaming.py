@@ -10,8 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
-from helpers import assert_same_rows
+from helpers import assert_same_rows, tables_dir
 from trialkit.plans import loading, records
 from trialkit.sources.tables import read_table
 from trialkit.streaming import ingest as S

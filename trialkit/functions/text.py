@@ -36,7 +36,7 @@ def normalize_header(col: Column | str) -> Column:
 def fold_alnum(col: Column | str) -> Column:
     """Lower-case and drop every character that is not a Unicode letter or digit."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")
+    return F.regexp_replace(F.lower(c), r"[^\p{L}\p{Nd}]", "")
 
 
 def digits_of(col: Column | str) -> Column:

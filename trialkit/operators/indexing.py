@@ -11,15 +11,8 @@ from trialkit.operators.lineage import checkpoint
 
 
 def _range_count(df: DataFrame, requested: int | None) -> int:
-    """Ranges to split into: as many as the input has partitions, at least the shuffle setting.
-
-    The input's partition count follows its size (file splits or an upstream
-    shuffle), so each range stays about one input partition large.
-    """
-    if requested:
-        return requested
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    """Ranges to split into; ``spark.sql.shuffle.partitions`` unless requested."""
+    return requested or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_row_index(

@@ -2,8 +2,7 @@
 
 Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): each task
 builds a fixed-size sketch and sketches are unioned, so memory does not grow
-with the data.  The most frequent conditions come from a frequent-items sketch
-(``approx_top_k``) whose size is fixed by the number of items it tracks.
+with the data.  The most frequent conditions are counted exactly.
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``)
 with a fixed rank error, partially aggregated per group.
 """
@@ -22,8 +21,6 @@ from trialkit.sources.tables import read_raw_records
 
 # log2 of the HLL sketch's bucket count: 2^16 buckets, relative standard error about 0.4 %.
 HLL_LG_K = 16
-# Items a frequent-items sketch tracks: its count error is about 3.5 / 10000 of the rows.
-TOP_K_TRACKED = 10000
 # Accuracy of the quantile summaries: rank error at most 1/QUANTILE_ACCURACY of a group.
 QUANTILE_ACCURACY = 10000
 
@@ -43,20 +40,16 @@ def approx_distinct_counts(kept: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return sketch.unpivot([], ["studies", "organizations", "conditions"], "metric", "approx_value")
 
 
-def approx_top_conditions(kept: DataFrame, top: int = 20, tracked: int = TOP_K_TRACKED) -> DataFrame:
-    """The conditions with the most studies and their estimated study counts.
+def approx_top_conditions(kept: DataFrame, top: int = 20) -> DataFrame:
+    """The conditions with the most studies and their study counts.
 
-    Each task feeds its condition names into a frequent-items sketch of fixed
-    size; sketches are merged and the ``top`` heaviest items reported.  Names
-    are distinct per study, so an item's count is its number of studies.
+    Names are distinct per study, so counting names counts studies.  Each task
+    counts its own names first and can spill them to disk; sketches of a fixed
+    size return too few names once the vocabulary outgrows them.
     """
     names = kept.select(F.explode(split_conditions("conditions")).alias("condition_name"))
-    heavy = names.agg(
-        F.call_function("approx_top_k", F.col("condition_name"), F.lit(top), F.lit(tracked)).alias("top")
-    )
-    return heavy.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("condition_name"), F.col("t.count").cast("long").alias("approx_studies")
-    )
+    counts = names.groupBy("condition_name").agg(F.count(F.lit(1)).alias("approx_studies"))
+    return counts.orderBy(F.desc("approx_studies"), "condition_name").limit(top)
 
 
 def approx_days_since_start_quantiles(

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialkit.functions.text import CSV_NULL_TOKENS, normalize_header, null_tokens_to_null
-from trialkit.sources.csv_text import csv_cells, csv_records, infer_cell_types, split_header
+from trialkit.operators.lineage import checkpoint
+from trialkit.sources.csv_text import csv_cells, csv_records, infer_cell_types
+from trialkit.sources.snapshots import new_snapshot_id
 from trialkit.sources.tables import RAW_TEXT_COLUMNS, output_root, read_table
 
 # Raw registry columns and the normalised CSV headers that fill them, in order of preference.
@@ -21,9 +23,8 @@ def delivered_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     header position whose normalised name maps to it, by array lookup, so no
     cell-level shuffle is needed.
     """
-    _, body = split_header(records)
     normalized = F.transform("header", lambda h: normalize_header(h))
-    body = body.withColumn("_norm", normalized)
+    body = records.withColumn("_norm", normalized)
 
     def value_of(target: str):
         pos = None
@@ -40,6 +41,24 @@ def delivered_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, quarantined
 
 
+def ingest_deliveries(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Append the files' records to the raw table under ``root`` and return the rows of these files.
+
+    Malformed records go to the ``quarantine`` table.  Every run is a delivery of
+    its own; a log names each file's delivery, and only the latest one counts, so
+    delivering a file again replaces all its rows even if it has none left.
+    """
+    delivery = new_snapshot_id()
+    records = checkpoint(csv_records(files))
+    for df, name in zip(delivered_records(records), ("raw_records", "quarantine")):
+        df.write.parquet(f"{root}/{name}/delivery={delivery}")
+    files.select("file_id", F.lit(delivery).alias("delivery")).write.mode("append").parquet(f"{root}/deliveries")
+    latest = spark.read.parquet(f"{root}/deliveries").groupBy("file_id").agg(F.max("delivery").alias("delivery"))
+    latest = latest.join(files.select("file_id"), "file_id", "left_semi")
+    raw = spark.read.parquet(f"{root}/raw_records").join(latest, ["file_id", "delivery"], "left_semi")
+    return raw.select("file_id", "record_no", *RAW_TEXT_COLUMNS)
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -54,20 +73,5 @@ def csv_scan_inferred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_delivery_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the uploads, quarantine malformed records, append parsed rows to the raw table.
-
-    Both tables are partitioned by ``file_id`` and written with dynamic
-    partition overwrite, so delivering a file again replaces its rows rather
-    than duplicating them.
-    """
-    root = f"{output_root(spark)}/csv_delivery"
-    files = read_table(spark, tables_dir, "csv_files")
-    parsed, quarantined = delivered_records(csv_records(files))
-    for df, name in ((parsed, "raw_records"), (quarantined, "quarantine")):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(
-            f"{root}/{name}"
-        )
-    # The partition column comes back typed from folder names; restore its type.
-    stored = spark.read.parquet(f"{root}/raw_records").withColumn("file_id", F.col("file_id").cast("long"))
-    mine = stored.join(files.select("file_id"), "file_id", "left_semi")
-    return mine.select("file_id", F.col("record_no").cast("int").alias("record_no"), *RAW_TEXT_COLUMNS)
+    """Parse the uploads, quarantine malformed records, append parsed rows to the raw table and return them."""
+    return ingest_deliveries(spark, read_table(spark, tables_dir, "csv_files"), f"{output_root(spark)}/csv_delivery")

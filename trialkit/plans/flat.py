@@ -47,14 +47,17 @@ def flat_conditions(positioned: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 
-def _positioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return positioned_records(read_table(spark, tables_dir, "trial_records"))
+STUDY_SOURCES = ("organization_full_name", "overall_status", "start_date", "phases", "study_type")
+
+
+def _positioned(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return positioned_records(read_table(spark, tables_dir, "trial_records").select("record_id", *columns))
 
 
 def flat_load_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write (replacing) the flat study and condition tables; return the flat studies."""
     root = f"{output_root(spark)}/flat_v1"
-    positioned = _positioned(spark, tables_dir)
+    positioned = _positioned(spark, tables_dir, *STUDY_SOURCES, "conditions")
     flat_studies(positioned).write.mode("overwrite").parquet(f"{root}/studies")
     flat_conditions(positioned).write.mode("overwrite").parquet(f"{root}/study_conditions")
     return spark.read.parquet(f"{root}/studies")
@@ -62,7 +65,7 @@ def flat_load_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flat_conditions_v1_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-generation condition pairs: comma split, case kept, per positional study id."""
-    return flat_conditions(_positioned(spark, tables_dir))
+    return flat_conditions(_positioned(spark, tables_dir, "conditions"))
 
 
 # ------------------------------------------------------- result statements (DuckDB)

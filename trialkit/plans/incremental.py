@@ -1,22 +1,22 @@
 """Merging registry extracts into the stored tables one extract at a time.
 
 Extracts are applied in arrival order (``received_at``, then ``extract_id``).
-The state is the set of kept records, one per study key; applying an extract
-unions its records with the state and keeps, per key, the record with the
-smallest ``record_id`` - so a late extract carrying an earlier record replaces
-the study's columns, conditions and links, and re-applying an extract changes
-nothing (the merge is idempotent).
-
-Raw rows are first staged partitioned by extract, so applying one extract
-reads only that extract's rows.  Each applied extract produces a new state version folder (studies,
-conditions and links derived from it) and only then appends a row to the
-applied-extracts log, which is the commit point.  A restart reads the log,
-resumes from the last committed version and skips extracts already applied.
+The state is a log of winners: applying an extract appends only the records
+that found a study or come before its known record in source order.  The
+smallest ``record_id`` of a study's winners is its record, so a late extract
+with an earlier record replaces the study's columns, conditions and links, and
+applying an extract again changes nothing.
+
+Each applied extract commits one row in the applied-extracts log, after its
+winners are written.  A restart, or a later run with new extracts, reads the log
+and goes on with the extracts that are not in it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,71 +30,74 @@ from trialkit.plans.loading import (
     study_condition_bridge,
     study_condition_pairs,
 )
-from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_table
+from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_if_present, read_table
 
 log = logging.getLogger(__name__)
 
 APPLIED_LOG = "_applied_extracts"
 
 
-def _applied(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/{APPLIED_LOG}")
-    except Exception:
-        return None
+def current_winners(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The kept record of every study over all winners written so far."""
+    return keep_first(spark.read.parquet(*folders), "study_key", "record_id")
 
 
-def merge_extract(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert: per study key, the record with the smallest record_id of state and incoming."""
-    keyed = fingerprint(incoming)
-    merged = keyed if state is None else state.unionByName(keyed.select(*state.columns))
-    return keep_first(merged, "study_key", "record_id")
+def new_winners(incoming: DataFrame, current: DataFrame | None) -> DataFrame:
+    """Records of ``incoming`` for unknown studies, or earlier in source order than the known record."""
+    first = keep_first(fingerprint(incoming), "study_key", "record_id")
+    if current is None:
+        return first
+    known = current.select("study_key", F.col("record_id").alias("known_id"))
+    joined = first.join(known, "study_key", "left")
+    return joined.where(F.col("known_id").isNull() | (F.col("record_id") < F.col("known_id"))).drop("known_id")
 
 
 def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, root: str) -> int:
-    """Apply every extract not yet applied, in arrival order; return the final state version."""
-    applied = _applied(spark, root)
-    done, version = set(), 0
-    if applied is not None:
-        for row in applied.select("extract_id", "version").collect():
-            done.add(row["extract_id"])
-            version = max(version, row["version"])
-    # The manifest holds one row per export: this is the schedule, not the data.
+    """Apply every extract not yet applied, write the tables of the new state and return its version."""
+    applied = read_if_present(spark, f"{root}/{APPLIED_LOG}")
+    # One row per export: this is the schedule, not the data.
+    done = {} if applied is None else {r["extract_id"]: r for r in applied.collect()}
+    folders = [r["folder"] for r in done.values()]
+    version = len(done)
     schedule = [r["extract_id"] for r in extracts.orderBy("received_at", "extract_id").select("extract_id").collect()]
-    # Raw rows are staged once, partitioned by export, so each step reads only its own export.
-    staged = f"{root}/incoming"
-    if not done:
-        raw.write.mode("overwrite").partitionBy("extract_id").parquet(staged)
-    records = null_raw_tokens(spark.read.parquet(staged).withColumn("extract_id", F.col("extract_id").cast("long")))
-    for extract_id in schedule:
-        if extract_id in done:
-            continue
-        state = spark.read.parquet(f"{root}/state/v{version}/kept_records") if version else None
-        incoming = records.where(F.col("extract_id") == F.lit(extract_id))
-        target = f"{root}/state/v{version + 1}"
-        merge_extract(state, incoming).write.mode("overwrite").parquet(f"{target}/kept_records")
-        kept = conform_studies(spark.read.parquet(f"{target}/kept_records"))
-        pairs = study_condition_pairs(kept)
-        dimension = condition_dimension(pairs)
-        kept.select(*STUDY_COLUMNS).write.mode("overwrite").parquet(f"{target}/studies")
-        dimension.write.mode("overwrite").parquet(f"{target}/conditions")
-        study_condition_bridge(pairs, dimension).write.mode("overwrite").parquet(f"{target}/study_conditions")
+    pending = [extract_id for extract_id in schedule if extract_id not in done]
+    if pending:
+        # Rows of the pending extracts by extract, so each step reads only its own.
+        staged = f"{root}/incoming/{uuid4().hex}"
+        raw.where(F.col("extract_id").isin(pending)).write.partitionBy("extract_id").parquet(staged)
+        records = null_raw_tokens(spark.read.schema(raw.schema).parquet(staged))
+    for extract_id in pending:
+        current = current_winners(spark, folders) if folders else None
+        folder = f"{root}/winners/{uuid4().hex}"
+        new_winners(records.where(F.col("extract_id") == extract_id), current).write.parquet(folder)
         version += 1
-        literal_rows(spark, [(extract_id, version)], [("extract_id", "bigint"), ("version", "bigint")]).select(
-            "extract_id", "version", F.current_timestamp().alias("applied_at")
-        ).coalesce(1).write.mode("append").parquet(f"{root}/{APPLIED_LOG}")
-        done.add(extract_id)
+        row = literal_rows(spark, [(extract_id, version, folder)], [("extract_id", "bigint"), ("version", "bigint"), ("folder", "string")])
+        row.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/{APPLIED_LOG}")
+        folders.append(folder)
         log.info("applied extract %s as state version %d", extract_id, version)
+    if version and read_if_present(spark, f"{root}/state/v{version}/study_conditions") is None:
+        write_state(current_winners(spark, folders), f"{root}/state/v{version}")
     return version
 
 
+def write_state(winners: DataFrame, folder: str) -> None:
+    """Write the study, condition and link tables of the kept records."""
+    kept = conform_studies(winners)
+    kept.select(*STUDY_COLUMNS).write.mode("overwrite").parquet(f"{folder}/studies")
+    pairs = study_condition_pairs(kept)
+    condition_dimension(pairs).write.mode("overwrite").parquet(f"{folder}/conditions")
+    dimension = winners.sparkSession.read.parquet(f"{folder}/conditions")
+    study_condition_bridge(pairs, dimension).write.mode("overwrite").parquet(f"{folder}/study_conditions")
+
+
 def merged_studies(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root}/state/v{version}/studies").select(*STUDY_COLUMNS)
 
 
 def incremental_extract_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all extracts one at a time into fresh state; return the final studies."""
-    root = f"{output_root(spark)}/incremental/{spark.sparkContext.applicationId}-{abs(hash(tables_dir)) % 10**8}"
+    """Merge all extracts that are not merged yet, one at a time; return the current studies."""
+    tag = hashlib.md5(tables_dir.encode("utf-8")).hexdigest()[:12]
+    root = f"{output_root(spark)}/incremental/{tag}"
     version = apply_extracts(
         spark, read_table(spark, tables_dir, "trial_records"), read_table(spark, tables_dir, "extracts"), root
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialkit.functions.conditions import split_conditions
@@ -232,6 +232,21 @@ def status_transitions(new_studies: DataFrame, stored_studies: DataFrame) -> Dat
     )
 
 
+def phase_status_matrix(kept: DataFrame) -> DataFrame:
+    """Studies per single phase and status; a study of combined phases counts in each."""
+    parts = F.filter(F.split("phase", r"\|"), lambda part: part.rlike(r"\S"))
+    plain = F.transform(parts, lambda part: F.regexp_replace(F.upper(part), r"[\s_]", ""))
+    known = F.transform(
+        plain,
+        lambda part: F.when(part == "EARLYPHASE1", "EARLY_PHASE1").when(part.rlike("^PHASE[1-4]$"), part).otherwise("OTHER"),
+    )
+    phases = F.when(F.size(known) > 0, F.array_distinct(known)).otherwise(F.array(F.lit("NOT_SPECIFIED")))
+    single = kept.select(F.explode(phases).alias("phase"), "overall_status")
+    counts = single.groupBy("phase", "overall_status").agg(F.count(F.lit(1)).alias("number_of_studies"))
+    of_phase = F.sum("number_of_studies").over(Window.partitionBy("phase"))
+    return counts.withColumn("percentage", pct(F.col("number_of_studies"), of_phase))
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -244,6 +259,11 @@ def organization_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return organization_summary(_kept(spark, tables_dir))
 
 
+def phase_status_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies of a fresh load per phase and status, to see where trials stall."""
+    return phase_status_matrix(_kept(spark, tables_dir))
+
+
 def condition_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every condition of a fresh load: studies, coverage, completed and recruiting."""
     return condition_summary(_kept(spark, tables_dir))

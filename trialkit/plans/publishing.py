@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trialkit.functions.statuses import LOADER_VALID_STATUSES, TABLE_ALLOWED_STATUSES, is_valid_status
+from trialkit.operators.indexing import with_row_index
 from trialkit.plans import analytics as A
 from trialkit.plans.constraints import LENGTH_LIMITS
+from trialkit.plans.csv_ingest import ingest_deliveries
 from trialkit.plans.loading import (
     STUDY_COLUMNS,
     condition_dimension,
@@ -25,9 +27,11 @@ from trialkit.plans.loading import (
     study_condition_pairs,
     unexpected_statuses,
 )
+from trialkit.plans.quality import quality_audit_report
 from trialkit.sources.export import export_csv
+from trialkit.sources.files import append_table
 from trialkit.sources.snapshots import new_snapshot_id, publish_snapshot, read_snapshot, write_counted
-from trialkit.sources.tables import literal_rows, output_root, read_raw_records
+from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_raw_records, read_table
 
 log = logging.getLogger(__name__)
 
@@ -115,8 +119,8 @@ def load_and_publish(
         already_written=("validation",),
     )
     log.info("read %d rows, kept %d studies (%d dropped), published snapshot %s", rows_read, counts["studies"], dropped, sid)
-    for row in read_snapshot(spark, root, "unexpected_statuses", sid).orderBy(F.desc("number_of_studies")).limit(20).collect():
-        log.warning("unexpected overall_status %r in %d studies", row["overall_status"], row["number_of_studies"])
+    if counts["unexpected_statuses"]:
+        log.warning("%d unexpected statuses, listed in table unexpected_statuses of snapshot %s", counts["unexpected_statuses"], sid)
     return sid, counts
 
 
@@ -181,3 +185,50 @@ def export_analytics(spark: SparkSession, studies: DataFrame, conditions: DataFr
 def analytics_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ten analytics queries on the stored tables and export each as a headed CSV folder."""
     return export_analytics(spark, *A.stored_tables(spark, tables_dir), out_dir=f"{output_root(spark)}/analytics_export")
+
+
+def csv_registry_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load uploaded CSV files into the three registry tables; return the studies and the records they come from."""
+    root = f"{output_root(spark)}/registry_csv"
+    delivered = ingest_deliveries(spark, read_table(spark, tables_dir, "csv_files"), f"{root}/deliveries")
+    # Source order: file by file, record by record.
+    raw = delivered.withColumn("record_id", F.shiftleft("file_id", 31) + F.col("record_no"))
+    sid, _ = load_and_publish(spark, null_raw_tokens(raw), root)
+    kept = read_snapshot(spark, root, "kept_records", sid)
+    return kept.select(
+        *STUDY_COLUMNS,
+        F.shiftright("record_id", 31).alias("file_id"),
+        F.col("record_id").bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("record_no"),
+    )
+
+
+def refresh_audit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the registry, audit the tables just published and summarise them."""
+    root = f"{output_root(spark)}/registry"
+    sid, _ = load_and_publish(spark, read_raw_records(spark, tables_dir), root)
+    tables = [read_snapshot(spark, root, name, sid) for name in ("studies", "conditions", "study_conditions")]
+    audit = quality_audit_report(spark, *tables, out_dir=f"{root}/audits/{sid}")
+    export_analytics(spark, *tables, out_dir=f"{root}/analytics/{sid}")
+    audited = audit.select(F.lit("audit").alias("section"), F.col("check_name").alias("name"), F.col("metric").alias("value"), "passed")
+    summary = A.executive_summary(*tables).select(
+        F.lit("summary").alias("section"), F.col("metric").alias("name"), F.col("value").cast("long"), F.lit(None).cast("boolean").alias("passed")
+    )
+    return audited.unionByName(summary)
+
+
+def append_new_conditions(names: DataFrame, table: str) -> DataFrame:
+    """Append names (``condition_name``) that ``table`` lacks, numbered on from its greatest id; return the table read back."""
+    stored = names.sparkSession.read.parquet(table)
+    new = names.distinct().join(stored, "condition_name", "left_anti")
+    greatest = stored.agg(F.max("condition_id")).first()[0] or 0
+    numbered = with_row_index(new, ["condition_name"], "condition_id", start=greatest + 1)
+    return append_table(numbered.select("condition_id", "condition_name", F.lit(True).alias("appended")), table)
+
+
+def table_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the load's new condition names to a copy of the stored conditions and read all rows back."""
+    table = f"{output_root(spark)}/condition_append/{new_snapshot_id()}"
+    stored = read_table(spark, tables_dir, "legacy_conditions")
+    stored.select("condition_id", "condition_name", F.lit(False).alias("appended")).write.parquet(table)
+    loaded = study_condition_pairs(kept_studies(read_raw_records(spark, tables_dir)))
+    return append_new_conditions(loaded.select("condition_name"), table)

@@ -1,23 +1,20 @@
 """Parsing uploaded CSV files held as text, one file per row.
 
-Record boundaries depend on quote state, which only a sequential scan of the
-file can know, so each file is tokenised inside one task by Python's C
-``csv`` reader (RFC 4180 style: quoted fields may hold delimiters, doubled
-quotes and line breaks).  Spark spreads the files over tasks in Arrow
-batches; everything after tokenising - header mapping, null tokens, field
-count checks, typing - is done with built-in column expressions.
-
-The tokeniser emits one row per record: ``file_id``, ``record_no`` (0 for the
-header, then 1, 2, ... for the records after it, blank lines skipped),
-``fields`` (array of text) and ``raw_text`` (the record's lines as read).
+Record boundaries depend on quotes, which only a scan from the file's start can
+know, so each file is split into fields inside one task.  Everything after that
+- header mapping, null tokens, field count checks, typing - is done with
+built-in column expressions.
+
+One row per record after the header: ``file_id``, ``record_no`` (from 1, blank
+lines skipped), ``header`` and ``fields`` (arrays of text) and ``raw_text``.
 """
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,81 +23,61 @@ from pyspark.sql import functions as F
 
 from trialkit.functions.text import CSV_NULL_TOKENS, null_tokens_to_null
 
-RECORD_SCHEMA = "file_id long, record_no int, fields array<string>, raw_text string"
-
-
-class _LineTap:
-    """Iterates a text's lines for the csv reader, remembering the lines consumed."""
-
-    def __init__(self, text: str):
-        self._lines = io.StringIO(text, newline="")
-        self.consumed: list[str] = []
-
-    def __iter__(self):
-        return self
-
-    def __next__(self) -> str:
-        line = self._lines.readline()
-        if not line:
-            raise StopIteration
-        self.consumed.append(line)
-        return line
-
-    def take(self) -> str:
-        text = "".join(self.consumed)
-        self.consumed = []
-        return text.rstrip("\r\n")
-
-
-def tokenize_file(file_id: int, content: str) -> Iterator[tuple]:
-    """Records of one CSV text: (file_id, record_no, fields, raw_text); the header is record 0."""
-    if content.startswith("\ufeff"):
-        content = content[1:]
-    tap = _LineTap(content)
-    record_no = 0
-    for fields in csv.reader(tap):
-        raw = tap.take()
-        if not fields:
-            continue
-        yield (file_id, record_no, fields, raw)
-        record_no += 1
+RECORD_SCHEMA = "file_id long, record_no int, header array<string>, fields array<string>, raw_text string"
+ROWS_AT_ONCE = 5000
+# A field: quoted text (to the end of the file if no quote matches) and plain text, then what ends it.
+FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)(?:"|\Z))?((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
+
+
+def split_records(content: str) -> Iterator[tuple[list[str], str]]:
+    """Fields and raw text of every record that is not a blank line; LF or CRLF ends one outside quotes."""
+    at = start = 1 if content.startswith("\ufeff") else 0
+    fields: list[str] = []
+    while at < len(content) or fields:
+        match = FIELD.match(content, at)
+        quoted, plain, end = match.groups()
+        fields.append(plain if quoted is None else quoted.replace('""', '"') + plain)
+        at = match.end()
+        if end != ",":
+            raw = content[start : match.start(3)]
+            if raw:
+                yield fields, raw
+            fields, start = [], at
+
+
+def _records_of(files: pd.DataFrame) -> Iterator[tuple]:
+    for file_id, content in zip(files["file_id"], files["content"]):
+        header = None
+        for number, (fields, raw) in enumerate(split_records(content or "")):
+            header = header or fields
+            if number:
+                yield int(file_id), number, header, fields, raw
 
 
 def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(sys.maxsize)
     for batch in batches:
-        rows = []
-        for file_id, content in zip(batch["file_id"], batch["content"]):
-            if content is not None:
-                rows.extend(tokenize_file(int(file_id), content))
-        yield pd.DataFrame(rows, columns=["file_id", "record_no", "fields", "raw_text"])
+        records = _records_of(batch)
+        while rows := list(islice(records, ROWS_AT_ONCE)):
+            yield pd.DataFrame(rows, columns=["file_id", "record_no", "header", "fields", "raw_text"])
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """Tokenise every file's content into records (header included as record 0).
+    """Split every file's content into records, each with its file's header.
 
-    The tokeniser is shipped with the task by value, so executors need only
-    the standard library and pandas, not this package.
+    The code is shipped with the task by value, so executors need only the
+    standard library and pandas, not this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return files.select("file_id", "content").mapInPandas(_tokenize_batches, RECORD_SCHEMA)
 
 
-def split_header(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(headers: file_id, header array) and (records after the header, with the file's header)."""
-    headers = records.where(F.col("record_no") == 0).select("file_id", F.col("fields").alias("header"))
-    body = records.where(F.col("record_no") > 0).join(headers, "file_id")
-    return headers, body
-
-
 def csv_cells(records: DataFrame) -> DataFrame:
     """Long form of well-formed records: one row per record and header position.
 
     Records whose field count differs from the header's give no rows; values
     equal to a CSV null token become null; headers and values stay untrimmed.
     """
-    _, body = split_header(records)
-    good = body.where(F.size("fields") == F.size("header"))
+    good = records.where(F.size("fields") == F.size("header"))
     cells = good.select(
         "file_id", "record_no", F.posexplode(F.arrays_zip(F.col("header").alias("h"), F.col("fields").alias("v")))
     )
@@ -113,25 +90,31 @@ def csv_cells(records: DataFrame) -> DataFrame:
     )
 
 
-# Inferred types, tried in this order; a column takes the first type all its non-null values fit.
-_TYPE_PATTERNS = (
-    ("bigint", r"^[+-]?[0-9]{1,18}$"),
-    ("double", r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("boolean", r"^(?i)(true|false)$"),
-)
+def _readings() -> dict:
+    """Each type's reading of a value, null if it does not fit; in the order in which types are tried."""
+    value, number = F.col("value"), r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    # Whole numbers beyond 15 digits are no doubles: those would change them.
+    exact = value.rlike(number) & ~value.rlike(r"^[+-]?[0-9]{16,}$")
+    return {
+        "bigint": F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast("bigint")),
+        "double": F.when(exact, value.try_cast("double")),
+        "date": F.when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(value, "yyyy-MM-dd")),
+        "boolean": F.when(F.lower(value).isin("true", "false"), F.lower(value) == "true"),
+    }
 
 
 def infer_cell_types(cells: DataFrame) -> DataFrame:
     """Cells with the type inferred for their file's column and the value cast to it.
 
-    A column's type is the first of bigint, double, date, boolean that every
-    non-null value of that column in that file fits; otherwise string.
+    A column's type is the first of bigint, double, date, boolean that can hold
+    every non-null value of that column in that file; otherwise, and for columns
+    without values, string.
     """
-    fits = [F.bool_and(F.col("value").isNull() | F.col("value").rlike(p)).alias(t) for t, p in _TYPE_PATTERNS]
+    readings = _readings()
+    fits = [(F.bool_and(F.col("value").isNull() | r.isNotNull()) & (F.count("value") > 0)).alias(t) for t, r in readings.items()]
     per_column = cells.groupBy("file_id", "column_no").agg(*fits)
     inferred = None
-    for t, _ in _TYPE_PATTERNS:
+    for t in readings:
         inferred = F.when(F.col(t), F.lit(t)) if inferred is None else inferred.when(F.col(t), F.lit(t))
     per_column = per_column.select("file_id", "column_no", inferred.otherwise(F.lit("string")).alias("inferred_type"))
     typed = cells.join(per_column, ["file_id", "column_no"])
@@ -143,8 +126,8 @@ def infer_cell_types(cells: DataFrame) -> DataFrame:
         "header",
         "inferred_type",
         "value",
-        F.when(t == "bigint", F.col("value").try_cast("bigint")).alias("long_value"),
+        F.when(t == "bigint", readings["bigint"]).alias("long_value"),
         F.when(t.isin("bigint", "double"), F.col("value").try_cast("double")).alias("double_value"),
-        F.when(t == "date", F.try_to_date("value", "yyyy-MM-dd")).alias("date_value"),
-        F.when(t == "boolean", F.lower("value") == "true").alias("boolean_value"),
+        F.when(t == "date", readings["date"]).alias("date_value"),
+        F.when(t == "boolean", readings["boolean"]).alias("boolean_value"),
     )

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trialkit.sources.tables import literal_rows
+from trialkit.sources.tables import literal_rows, read_if_present
 
 PUBLISH_LOG = "_publish_log"
 
@@ -60,9 +60,8 @@ def publish_snapshot(
 
 def latest_snapshot_id(spark: SparkSession, root: str) -> str | None:
     """The newest committed snapshot, or None when nothing was published."""
-    try:
-        log = spark.read.parquet(f"{root}/{PUBLISH_LOG}")
-    except Exception:
+    log = read_if_present(spark, f"{root}/{PUBLISH_LOG}")
+    if log is None:
         return None
     row = log.agg(F.max("snapshot_id").alias("sid")).first()
     return row["sid"] if row else None

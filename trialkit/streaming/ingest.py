@@ -40,7 +40,7 @@ from trialkit.plans.loading import (
     study_condition_bridge,
 )
 from trialkit.plans.records import record_flags
-from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_table, table_path
+from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_table, table_path, read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +77,8 @@ def _batch_path(root: str, log_name: str, batch_id: int) -> str:
 
 
 def _read_log(spark: SparkSession, root: str, log_name: str, before: int | None = None) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(f"{root}/{log_name}")
-    except Exception:
-        return None
-    return df if before is None else df.where(F.col("batch_id") < before)
+    df = read_if_present(spark, f"{root}/{log_name}")
+    return df if df is None or before is None else df.where(F.col("batch_id") < before)
 
 
 def winner_stream(raw_stream: DataFrame) -> DataFrame:
@@ -95,10 +92,10 @@ COMPACT_EVERY = 10
 
 def _compacted_upto(spark: SparkSession, root: str, before: int | None) -> int | None:
     """The newest compaction covering only batches before ``before`` (all when None)."""
-    try:
-        marks = spark.read.parquet(f"{root}/winners_compact").select("upto").distinct()
-    except Exception:
+    compacted = read_if_present(spark, f"{root}/winners_compact")
+    if compacted is None:
         return None
+    marks = compacted.select("upto").distinct()
     if before is not None:
         marks = marks.where(F.col("upto") < before)
     row = marks.agg(F.max("upto").alias("m")).first()
