@@ -45,6 +45,34 @@ def frequent_lines(docs: DataFrame, max_share: float = MAX_LINE_SHARE, min_docum
     return stored(common.groupBy("host").agg(F.collect_set("key").alias("boilerplate")))
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once a row, also inside lambdas and wherever Spark moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def repeated_words(words: Column) -> Column:
+    """How many words stand in three-word runs that occur more than once, overlaps counted once."""
+
+    def runs(of: Column) -> Column:
+        starts = F.when(F.size(of) >= 3, F.sequence(F.lit(0), F.size(of) - 3)).otherwise(F.array().cast("array<int>"))
+        run = lambda at: F.struct(F.xxhash64(*[F.get(of, at + k) for k in range(3)]).alias("run"), at.alias("at"))
+        return F.sort_array(F.transform(starts, run))
+
+    def covered(ordered: Column) -> Column:
+        def repeats(x: Column, i: Column) -> Column:
+            return x["run"].eqNullSafe(F.get(ordered, i - 1)["run"]) | x["run"].eqNullSafe(F.get(ordered, i + 1)["run"])
+
+        # Each run covers three words; runs closer than that share some.
+        return F.aggregate(
+            F.sort_array(F.transform(F.filter(ordered, repeats), lambda x: x["at"])),
+            F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),
+            lambda done, at: F.struct(at.alias("last"), (done["n"] + F.least(at - done["last"], F.lit(3))).alias("n")),
+            lambda done: done["n"],
+        )
+
+    return _bound(words, lambda of: _bound(runs(of), covered))
+
+
 def with_quality(docs: DataFrame, **limits) -> DataFrame:
     """Columns ``doc`` (the row), its measures, ``base_failed``, ``clean_text`` and ``kept``.
 
@@ -59,10 +87,7 @@ def with_quality(docs: DataFrame, **limits) -> DataFrame:
     judged = rows.join(frequent_lines(docs, **limits), "host", "left").select(
         "doc", "boilerplate", words_of(F.col("doc.text")).alias("words"), F.filter(lines, lambda x: x.rlike(WORD)).alias("worded")
     )
-    runs = F.expr(
-        "CASE WHEN size(words) >= 3 THEN sort_array(transform(sequence(0, size(words) - 3),"
-        " i -> struct(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) AS run, i AS at))) ELSE array() END"
-    )
+    clean = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("boilerplate", line_key(x)) | ~x.rlike(WORD)), "\n")
     measured = judged.select(
         "doc",
         "boilerplate",
@@ -70,23 +95,9 @@ def with_quality(docs: DataFrame, **limits) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.coalesce(F.regexp_count("doc.text", F.lit("[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
-        runs.alias("runs"),
-    )
-    repeated = F.expr("filter(runs, (x, i) -> x.run <=> get(runs, i - 1).run OR x.run <=> get(runs, i + 1).run)")
-    places = F.sort_array(F.transform(repeated, lambda run: run["at"]))
-    # Each run covers three words; runs closer than that share some.
-    covered = F.aggregate(
-        places,
-        F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),
-        lambda done, at: F.struct(at.alias("last"), (done["n"] + F.least(at - done["last"], F.lit(3))).alias("n")),
-        lambda done: done["n"],
-    )
-    clean = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("boilerplate", line_key(x)) | ~x.rlike(WORD)), "\n")
-    measured = measured.select(
-        "*",
-        covered.cast("long").alias("n_repeat_words"),
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.when(F.col("boilerplate").isNull(), F.col("doc.text")).otherwise(clean).alias("clean_text"),
-    ).drop("runs")
+    )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.when(F.col("boilerplate").isNull(), F.col("n_words")).otherwise(F.size(words_of(F.col("clean_text"))))
     kept = ~failed & (left >= MIN_SHARE_LEFT * F.col("n_words"))
