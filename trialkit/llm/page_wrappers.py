@@ -193,7 +193,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                 items = page_items(page_blocks(html))
                 host = host["host"]
                 found[host] = merge_wrappers([found[host], items]) if host in found else items
-        yield rows(found)
+        if found:
+            yield rows(found)
 
     def merged(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         wrappers = [[Item(*item) for item in zip(*columns)] for columns in zip(frame["names"], frame["texts"], frame["optionals"])]
