@@ -99,6 +99,24 @@ def test_character_probabilities_add_up():
     assert np.exp(model.log_probability(after | letters)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("text", ["\u0130", "\U0001d400", "\U00020000", "a"])
+def test_letters_of_every_plane_count(text):
+    assert len(language_id.packed_runs(text)) == 1
+    assert len(language_id.packed_runs("\U0001f600 1")) == 0
+
+
+def test_long_texts_score_alike_in_blocks(monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(1, 500, n).astype(np.int32) for n in (0, 1, 70, 3, 400, 0)]
+    model = toxicity.ToxicityModel()
+    model.known[:] = True
+    model.word_languages = rng.normal(size=(toxicity.BUCKETS, 3)).astype(np.float32)
+    whole = model.logits(texts)
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 16)
+    blocks = model.logits(texts)
+    assert np.allclose(whole[0], blocks[0], atol=1e-5) and (whole[1] == blocks[1]).all()
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(3)
     common, insults = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)], ["dolt", "oaf", "twit"]

@@ -20,28 +20,29 @@ from trialkit.sources.tables import read_table
 ORDER = 4
 # Runs rarer than this share of a language's text are left to the shorter runs; it bounds a model at 2 million runs.
 RAREST_SHARE = 1 / 2_000_000
-# Training texts scored to set each language's limit, and the share of them that may lie above it.
-CALIBRATION_TEXTS = 2000
+# Share of a language's training texts that may lie above its limit.
 REJECTED_SHARE = 0.005
+# No Unicode plane beyond this code point holds letters.
+LAST_LETTER = 0x3FFFF
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Maps 16-bit code points to lower-case letters, and all else to a space."""
-    table = np.full(1 << 16, 32, np.uint64)
-    for code in range(1 << 16):
-        low = chr(code).lower()
-        if low.isalpha() and ord(low[0]) < 1 << 16:
-            table[code] = ord(low[0])
+    """Maps code points to lower-case letters in 16 bits, and all else to a space."""
+    table = np.full(LAST_LETTER + 2, 32, np.uint64)
+    for code in range(LAST_LETTER + 1):
+        if chr(code).isalpha():
+            low = ord(chr(code).lower()[0])
+            table[code] = low if low < 1 << 16 else low & 0xFFFF | 0x8000
     return table
 
 
 def packed_runs(text: str | None) -> np.ndarray:
     """Every run of four characters of ``text``, letters in lower case and gaps as one space, as 64-bit integers."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(codes < 1 << 16, _letters()[codes & 0xFFFF], np.where(codes > 0x20000, codes & 0xFFFF | 0x8000, 32)).astype(np.uint64)
+    codes = _letters()[np.minimum(codes, LAST_LETTER + 1)]
     letters = codes != 32
     if not letters.any():
         return np.zeros(0, np.uint64)
@@ -158,8 +159,8 @@ def count_runs(texts: DataFrame) -> DataFrame:
 
 
 class LanguageIdentifier:
-    def __init__(self, languages: list[str], scorer: Scorer, limits: np.ndarray):
-        self.languages, self.scorer, self.limits = languages, scorer, limits
+    def __init__(self, languages: list[str], models: list[LanguageModel], limits: np.ndarray):
+        self.languages, self.models, self.limits = languages, models, limits
 
     @classmethod
     def fit(cls, texts: DataFrame) -> LanguageIdentifier:
@@ -173,27 +174,26 @@ class LanguageIdentifier:
         names = np.array(table.column("lang").to_pylist(), object)
         keys, n = table.column("run").to_numpy().view(np.uint64), table.column("n").to_numpy()
         languages = sorted(set(names))
-        scorer = Scorer([LanguageModel(keys[names == lang], n[names == lang]) for lang in languages])
-        limits = np.full(len(languages), np.inf)
+        models = [LanguageModel(keys[names == lang], n[names == lang]) for lang in languages]
+        identifier = cls(languages, models, np.full(len(languages), np.inf))
         if languages:
-            sample = texts.orderBy(F.xxhash64("text"), "text").limit(CALIBRATION_TEXTS).toArrow()
-            entropies, sizes = scorer.entropies(sample.column("text").to_pylist())
-            own = np.array(sample.column("lang").to_pylist(), object)
-            for i, lang in enumerate(languages):
-                values = entropies[(own == lang) & (sizes > 0), i]
-                limits[i] = np.quantile(values, 1 - REJECTED_SHARE) if len(values) else np.inf
-        return cls(languages, scorer, limits)
+            known = identifier.predict(texts).where("lang_pred = lang")
+            limits = known.groupBy("lang").agg(F.percentile_approx("entropy", 1 - REJECTED_SHARE).alias("limit"))
+            for row in limits.collect():
+                identifier.limits[languages.index(row["lang"])] = row["limit"]
+        return identifier
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """``docs`` (text and other columns) with lang_pred, score and accepted.
+        """``docs`` (text and other columns) with lang_pred, score, entropy and accepted.
 
-        ``score`` compares the best language with the others; ``accepted`` is false if
+        ``score`` compares the best language with the others; ``entropy`` is the best
+        model's nats a character (0 without letters or models); ``accepted`` is false if
         the text is stranger to its language than nearly all training texts.  Null
         texts and texts without letters, or any text if nothing was learned, are
         ``und`` with score 0.  Every row is judged by its text alone.
         """
         names = [c for c in docs.columns if c != "text"]
-        model = docs.sparkSession.sparkContext.broadcast((self.languages, self.scorer.models, self.limits))
+        model = docs.sparkSession.sparkContext.broadcast((self.languages, self.models, self.limits))
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             languages, models, limits = model.value
@@ -203,16 +203,16 @@ class LanguageIdentifier:
                 entropies, sizes = scorer.entropies(texts) if languages else (None, np.zeros(len(texts)))
                 lettered = sizes > 0
                 best = entropies.argmin(axis=1) if languages else np.zeros(len(texts), int)
-                least = entropies.min(axis=1) if languages else best
+                least = entropies.min(axis=1) if languages else np.zeros(len(texts))
                 lead = (entropies - least[:, None]) * np.minimum(sizes, 50)[:, None] if languages else np.zeros((len(texts), 1))
                 found = [languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
                 score = np.where(lettered, 1 / np.exp(-lead).sum(axis=1), 0.0)
                 accepted = lettered & (least <= limits[best]) if languages else lettered
                 columns = [batch.column(batch.schema.get_field_index(c)) for c in names]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.string()), pa.array(score), pa.array(accepted)], [*names, "lang_pred", "score", "accepted"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.string()), pa.array(score), pa.array(least), pa.array(accepted)], [*names, "lang_pred", "score", "entropy", "accepted"])
 
         kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-        return docs.mapInArrow(label, f"{kinds}, lang_pred string, score double, accepted boolean")
+        return docs.mapInArrow(label, f"{kinds}, lang_pred string, score double, entropy double, accepted boolean")
 
 
 def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:

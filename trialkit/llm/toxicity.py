@@ -71,20 +71,22 @@ class ToxicityModel:
         self.word_languages = np.zeros((BUCKETS, 1), np.float32)
         self.thresholds = np.zeros(1)
 
-    def _pooled(self, words: np.ndarray, starts: np.ndarray, places: bool = False):
-        """Largest response of every filter in every text, and where it was."""
+    def _responses(self, words: np.ndarray) -> np.ndarray:
+        """Response of every filter at each place of ``words``."""
         vectors = self.embedding[words] * self.known[words][:, None]
         vectors = np.concatenate([vectors, np.zeros((max(WIDTHS), EMBEDDING), np.float32)])
-        responses = np.concatenate(
+        return np.concatenate(
             [
                 sum(vectors[k : k + len(words)] @ f[k * EMBEDDING : (k + 1) * EMBEDDING] for k in range(w))
                 for w, f in zip(WIDTHS, self.filters)
             ],
             axis=1,
         )
+
+    def _pooled(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Largest response of every filter in every text, and where it was."""
+        responses = self._responses(words)
         largest = np.maximum.reduceat(responses, starts, axis=0)
-        if not places:
-            return np.maximum(largest + self.biases, 0), None
         text = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(words)]))
         at = np.zeros(largest.shape, np.int64)
         hit, column = np.nonzero(responses == largest[text])
@@ -121,7 +123,7 @@ class ToxicityModel:
                 if not len(batch):
                     continue
                 words, starts = _joined([texts[i] for i in batch])
-                pooled, at = self._pooled(words, starts, places=True)
+                pooled, at = self._pooled(words, starts)
                 chance = 1 / (1 + np.exp(-(pooled @ self.output + self.offset)))
                 error = ((chance - toxic[batch]) * weight[batch] / len(batch)).astype(np.float32)
                 back = error[:, None] * self.output * (pooled > 0)
@@ -167,15 +169,19 @@ class ToxicityModel:
         return float((ranked[best] + ranked[min(best + 1, len(ranked) - 1)]) / 2)
 
     def logits(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Raw outputs and guessed languages; texts are taken in groups of bounded length."""
-        outputs, languages = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        groups = np.cumsum([len(t) for t in texts]) // WORDS_AT_ONCE
-        for group in np.unique(groups):
-            chosen = np.flatnonzero(groups == group)
-            words, starts = _joined([texts[i] for i in chosen])
-            outputs[chosen] = self._pooled(words, starts)[0] @ self.output + self.offset
-            languages[chosen] = np.add.reduceat(self.word_languages[words], starts, axis=0).argmax(axis=1)
-        return outputs, languages
+        """Raw outputs and guessed languages; words are taken in blocks, so a long text needs no more memory."""
+        words, starts = _joined(texts)
+        largest = np.full((len(texts), len(self.biases)), -np.inf, np.float32)
+        likely = np.zeros((len(texts), self.word_languages.shape[1]))
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            block = words[first : first + WORDS_AT_ONCE]
+            inside = slice(np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, first + len(block)))
+            cuts = np.maximum(starts[inside] - first, 0)
+            # Filters at the end of the block reach into the next one.
+            responses = self._responses(words[first : first + len(block) + max(WIDTHS)])[: len(block)]
+            largest[inside] = np.maximum(largest[inside], np.maximum.reduceat(responses, cuts, axis=0))
+            likely[inside] += np.add.reduceat(self.word_languages[block], cuts, axis=0)
+        return np.maximum(largest + self.biases, 0) @ self.output + self.offset, likely.argmax(axis=1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Scores from 0 to 1; a text at its language's threshold gets ``THRESHOLD``."""
