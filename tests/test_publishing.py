@@ -73,7 +73,9 @@ def test_analytics_export_writes_headed_csv(spark):
     assert spark.read.option("header", "true").csv(f"{out}/executive_summary").count() == 7
 
 
-def test_incremental_merge_equals_full_load_and_is_idempotent(spark):
+@pytest.mark.parametrize("most_folders", [10, 1])
+def test_incremental_merge_equals_full_load_and_is_idempotent(spark, monkeypatch, most_folders):
+    monkeypatch.setattr(incremental, "MOST_FOLDERS", most_folders)
     root = tempfile.mkdtemp(prefix="trialkit-merge-")
     d = tables_dir("sf0.001")
     raw, extracts = read_table(spark, d, "trial_records"), read_table(spark, d, "extracts")

@@ -56,6 +56,7 @@ def test_unexpected_status_counts_retract(spark, split_input, monkeypatch):
     root = tempfile.mkdtemp(prefix="trialkit-stream-")
     S.count_unexpected_statuses(spark, stream_of(spark, folder), root)
     winners = spark.read.parquet(f"{root}/winners")
+    assert set(winners.columns) == {"study_key", "record_id", "overall_status", "batch_id"}
     replaced = winners.groupBy("study_key").count().where(F.col("count") > 1)
     assert replaced.count() > 0
     assert spark.read.parquet(f"{root}/winners_compact").select("upto").distinct().count() == 2

@@ -35,6 +35,9 @@ from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root,
 log = logging.getLogger(__name__)
 
 APPLIED_LOG = "_applied_extracts"
+COMPACTED_LOG = "_compacted_winners"
+# Winners are merged into one folder, a row per study, when they lie in more folders than this.
+MOST_FOLDERS = 10
 
 
 def current_winners(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -52,12 +55,24 @@ def new_winners(incoming: DataFrame, current: DataFrame | None) -> DataFrame:
     return joined.where(F.col("known_id").isNull() | (F.col("record_id") < F.col("known_id"))).drop("known_id")
 
 
+def compact_winners(spark: SparkSession, folders: list[str], version: int, root: str) -> str:
+    """Write the kept record of every study up to ``version`` to a folder of its own and log it."""
+    folder = f"{root}/winners/{uuid4().hex}"
+    current_winners(spark, folders).write.parquet(folder)
+    row = literal_rows(spark, [(version, folder)], [("version", "bigint"), ("folder", "string")])
+    row.coalesce(1).write.mode("append").parquet(f"{root}/{COMPACTED_LOG}")
+    return folder
+
+
 def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, root: str) -> int:
     """Apply every extract not yet applied, write the tables of the new state and return its version."""
     applied = read_if_present(spark, f"{root}/{APPLIED_LOG}")
     # One row per export: this is the schedule, not the data.
     done = {} if applied is None else {r["extract_id"]: r for r in applied.collect()}
-    folders = [r["folder"] for r in done.values()]
+    compacted = read_if_present(spark, f"{root}/{COMPACTED_LOG}")
+    base = None if compacted is None else compacted.orderBy(F.desc("version")).first()
+    folders = [base["folder"]] if base else []
+    folders += [r["folder"] for r in done.values() if not base or r["version"] > base["version"]]
     version = len(done)
     schedule = [r["extract_id"] for r in extracts.orderBy("received_at", "extract_id").select("extract_id").collect()]
     pending = [extract_id for extract_id in schedule if extract_id not in done]
@@ -74,6 +89,8 @@ def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, roo
         row = literal_rows(spark, [(extract_id, version, folder)], [("extract_id", "bigint"), ("version", "bigint"), ("folder", "string")])
         row.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/{APPLIED_LOG}")
         folders.append(folder)
+        if len(folders) > MOST_FOLDERS:
+            folders = [compact_winners(spark, folders, version, root)]
         log.info("applied extract %s as state version %d", extract_id, version)
     if version and read_if_present(spark, f"{root}/state/v{version}/study_conditions") is None:
         write_state(current_winners(spark, folders), f"{root}/state/v{version}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +65,16 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
     ``trialkit.output.dir`` when set, else a ``trialkit`` folder in the
-    session's warehouse directory (shared storage on a cluster).
+    session's warehouse directory.  A cluster session must set one of the two:
+    Spark's default warehouse lies on the disk of the machine that runs the driver.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    unset = urlparse(warehouse).path.rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{OUTPUT_DIR_CONF} must name a shared folder for the tables that jobs write")
     return f"{warehouse.rstrip('/')}/trialkit"
 
 

@@ -81,9 +81,14 @@ def _read_log(spark: SparkSession, root: str, log_name: str, before: int | None
     return df if df is None or before is None else df.where(F.col("batch_id") < before)
 
 
-def winner_stream(raw_stream: DataFrame) -> DataFrame:
-    """Per study key, the raw record with the smallest record_id so far (update mode)."""
-    return keep_first(fingerprint(null_raw_tokens(raw_stream)), "study_key", "record_id")
+def winner_stream(raw_stream: DataFrame, *columns: str) -> DataFrame:
+    """Per study key, the raw record with the smallest record_id so far (update mode).
+
+    State and logs hold the given ``columns`` of a record, or all if none are given.
+    """
+    keyed = fingerprint(null_raw_tokens(raw_stream))
+    kept = keyed.select("study_key", "record_id", *columns) if columns else keyed
+    return keep_first(kept, "study_key", "record_id")
 
 
 # Every this many micro-batches the winners log is compacted to one row per key.
@@ -225,7 +230,7 @@ def count_unexpected_statuses(spark: SparkSession, raw_stream: DataFrame, root:
             _batch_path(root, "status_deltas", batch_id)
         )
 
-    _run(winner_stream(raw_stream), f"{root}/_checkpoint", on_batch)
+    _run(winner_stream(raw_stream, "overall_status"), f"{root}/_checkpoint", on_batch)
 
 
 def unexpected_status_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +263,7 @@ def track_extract_quality(spark: SparkSession, raw_stream: DataFrame, root: str)
         batch_df.write.mode("overwrite").parquet(_batch_path(root, "extract_counts", batch_id))
 
     def on_winners(batch_df: DataFrame, batch_id: int) -> None:
-        new, previous = _record_winners(spark, root, batch_df.select("study_key", "record_id", "extract_id"), batch_id)
+        new, previous = _record_winners(spark, root, batch_df, batch_id)
         deltas = new.select("extract_id", F.lit(1).alias("delta"))
         if previous is not None:
             deltas = deltas.unionByName(previous.select("extract_id", F.lit(-1).alias("delta")))
@@ -267,7 +272,7 @@ def track_extract_quality(spark: SparkSession, raw_stream: DataFrame, root: str)
         )
 
     _run(counts, f"{root}/_checkpoint_counts", on_counts)
-    _run(winner_stream(raw_stream), f"{root}/_checkpoint_winners", on_winners)
+    _run(winner_stream(raw_stream, "extract_id"), f"{root}/_checkpoint_winners", on_winners)
 
 
 def extract_quality_counts(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
@@ -317,13 +322,13 @@ def streaming_registry_ingest_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def streaming_unexpected_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw rows and keep studies per unexpected status current, with retractions."""
-    root = _stream_root(spark, "unexpected_status_counts", tables_dir)
+    root = _stream_root(spark, "status_counts", tables_dir)
     count_unexpected_statuses(spark, stream_table(spark, tables_dir, "trial_records"), root)
     return unexpected_status_counts(spark, root)
 
 
 def streaming_extract_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw rows and keep per-export quality counts current."""
-    root = _stream_root(spark, "extract_quality", tables_dir)
+    root = _stream_root(spark, "quality_counts", tables_dir)
     track_extract_quality(spark, stream_table(spark, tables_dir, "trial_records"), root)
     return extract_quality_counts(spark, read_table(spark, tables_dir, "extracts"), root)
