@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("trial_records", "extracts", "csv_files", "legacy_studies", "legacy_conditions", "legacy_links")
+TABLES = ("trial_records", "extracts", "csv_files", "legacy_studies", "legacy_conditions", "legacy_links", "study_versions")
 
 
 def tables_dir(scale: str = "sf0.01") -> str:

@@ -30,3 +30,10 @@ def lenient_date(col: Column | str) -> Column:
         .when(t.rlike(_MONTH), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
         .when(t.rlike(_YEAR), F.try_to_date(F.concat(t, F.lit("-01-01")), "yyyy-MM-dd"))
     )
+
+
+def last_possible_day(col: Column | str) -> Column:
+    """The last day that a lenient date's text allows: a month's or year's last day, or the day itself."""
+    c = F.col(col) if isinstance(col, str) else col
+    day, length = lenient_date(c), F.length(strip_unicode(c))
+    return F.when(length == 4, F.make_date(F.year(day), F.lit(12), F.lit(31))).when(length == 7, F.last_day(day)).otherwise(day)

@@ -67,7 +67,7 @@ def fingerprint(records: DataFrame, include_org: bool = True, width: int = 16) -
 
 
 def conform_studies(kept: DataFrame, date_mode: str = "lenient") -> DataFrame:
-    """Map a kept raw record to the study schema (plus ``record_id`` and ``conditions``)."""
+    """Map a kept raw record to the study schema (plus ``record_id``, ``extract_id``, ``conditions`` and ``enrollment`` as text)."""
     parse = lenient_date if date_mode == "lenient" else strict_date
 
     def col_or_null(name):
@@ -89,6 +89,7 @@ def conform_studies(kept: DataFrame, date_mode: str = "lenient") -> DataFrame:
         "record_id",
         col_or_null("extract_id").cast("long").alias("extract_id"),
         col_or_null("conditions").alias("conditions"),
+        col_or_null("enrollment").alias("enrollment"),
     )
 
 

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from trialkit.functions.conditions import split_conditions
 from trialkit.functions.numbers import pct, round_ratio
+from trialkit.functions.text import strip_unicode
 from trialkit.operators.variants import variant_clusters
 from trialkit.plans.loading import kept_studies, study_condition_pairs
-from trialkit.plans.sql_rules import loaded_ctes, pct_sql, round1_sql
+from trialkit.plans.sql_rules import loaded_ctes, pct_sql, round1_sql, strip_sql
 from trialkit.plans.settings import REFERENCE_DATE
 from trialkit.sources.tables import read_raw_records, read_table
 
 COMPLETED, RECRUITING = "COMPLETED", "RECRUITING"
+# Shorter condition names are variants of each other only if their letters and digits are equal.
+VARIANT_MIN_LENGTH = 8
 
 
 def _is(status: str) -> Column:
@@ -169,7 +172,7 @@ def snapshot_reconciliation(new_studies: DataFrame, stored_studies: DataFrame) -
     return n.join(o, "study_key", "full_outer").select("study_key", change.alias("change"), "legacy_status", "new_status")
 
 
-def condition_variant_clusters(kept: DataFrame, min_length: int = 8) -> DataFrame:
+def condition_variant_clusters(kept: DataFrame, min_length: int = VARIANT_MIN_LENGTH) -> DataFrame:
     """Clusters of condition names that are spelling variants, chained transitively."""
     names = study_condition_pairs(kept).select("condition_name")
     return variant_clusters(names, "condition_name", min_length)
@@ -232,21 +235,41 @@ def status_transitions(new_studies: DataFrame, stored_studies: DataFrame) -> Dat
     )
 
 
-def phase_status_matrix(kept: DataFrame) -> DataFrame:
-    """Studies per single phase and status; a study of combined phases counts in each."""
+def single_phases() -> Column:
+    """The distinct phases that a study's phase text combines."""
     parts = F.filter(F.split("phase", r"\|"), lambda part: part.rlike(r"\S"))
     plain = F.transform(parts, lambda part: F.regexp_replace(F.upper(part), r"[\s_]", ""))
     known = F.transform(
         plain,
         lambda part: F.when(part == "EARLYPHASE1", "EARLY_PHASE1").when(part.rlike("^PHASE[1-4]$"), part).otherwise("OTHER"),
     )
-    phases = F.when(F.size(known) > 0, F.array_distinct(known)).otherwise(F.array(F.lit("NOT_SPECIFIED")))
-    single = kept.select(F.explode(phases).alias("phase"), "overall_status")
+    return F.when(F.size(known) > 0, F.array_distinct(known)).otherwise(F.array(F.lit("NOT_SPECIFIED")))
+
+
+def phase_status_matrix(kept: DataFrame) -> DataFrame:
+    """Studies per single phase and status; a study of combined phases counts in each."""
+    single = kept.select(F.explode(single_phases()).alias("phase"), "overall_status")
     counts = single.groupBy("phase", "overall_status").agg(F.count(F.lit(1)).alias("number_of_studies"))
     of_phase = F.sum("number_of_studies").over(Window.partitionBy("phase"))
     return counts.withColumn("percentage", pct(F.col("number_of_studies"), of_phase))
 
 
+def enrollment_by_phase(kept: DataFrame) -> DataFrame:
+    """Planned enrollment per single phase: studies, those with a number, its median and total.
+
+    ``1,234`` is a number; other text and numbers beyond 32 bits are not.
+    """
+    text = strip_unicode("enrollment")
+    number = F.when(text.rlike(r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"), F.replace(text, F.lit(","), F.lit("")).try_cast("int"))
+    single = kept.select(F.explode(single_phases()).alias("phase"), number.alias("enrollment"))
+    return single.groupBy("phase").agg(
+        _count().alias("number_of_studies"),
+        F.count("enrollment").alias("with_enrollment"),
+        F.median("enrollment").alias("median_enrollment"),
+        F.sum("enrollment").alias("total_enrollment"),
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -264,6 +287,11 @@ def phase_status_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phase_status_matrix(_kept(spark, tables_dir))
 
 
+def enrollment_by_phase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned enrollment of a fresh load per phase."""
+    return enrollment_by_phase(_kept(spark, tables_dir))
+
+
 def condition_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every condition of a fresh load: studies, coverage, completed and recruiting."""
     return condition_summary(_kept(spark, tables_dir))
@@ -392,3 +420,14 @@ STATUS_TRANSITIONS_SQL = f"""WITH {loaded_ctes(include_org=False, strict_dates=T
 SELECT o.overall_status AS legacy_status, n.overall_status AS new_status, count(*) AS number_of_studies
 FROM legacy_studies o JOIN studies n ON o.study_key = n.study_key
 GROUP BY o.overall_status, n.overall_status"""
+
+ENROLLMENT_BY_PHASE_SQL = f"""WITH {loaded_ctes()},
+parts AS (SELECT study_key, regexp_replace(upper(part), '[\\s_]', '', 'g') AS p
+          FROM (SELECT study_key, unnest(string_split(phase, '|')) AS part FROM studies) WHERE regexp_matches(part, '\\S')),
+single AS (SELECT DISTINCT study_key, CASE WHEN p = 'EARLYPHASE1' THEN 'EARLY_PHASE1' WHEN regexp_full_match(p, 'PHASE[1-4]') THEN p ELSE 'OTHER' END AS phase
+           FROM parts),
+numbers AS (SELECT study_key, CASE WHEN regexp_full_match({strip_sql("enrollment")}, '[0-9]+|[0-9]{{1,3}}(,[0-9]{{3}})+')
+                                   THEN try_cast(replace({strip_sql("enrollment")}, ',', '') AS INTEGER) END AS planned FROM studies)
+SELECT coalesce(phase, 'NOT_SPECIFIED') AS phase, count(*) AS number_of_studies, count(planned) AS with_enrollment,
+       median(planned) AS median_enrollment, sum(planned) AS total_enrollment
+FROM numbers LEFT JOIN single USING (study_key) GROUP BY ALL"""

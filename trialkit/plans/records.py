@@ -16,7 +16,7 @@ from trialkit.functions.conditions import split_conditions
 from trialkit.functions.dates import lenient_date, strict_date
 from trialkit.functions.keys import study_key
 from trialkit.functions.statuses import LOADER_VALID_STATUSES, TABLE_ALLOWED_STATUSES, is_valid_status, map_status
-from trialkit.functions.text import normalize_header, null_tokens_to_null
+from trialkit.functions.text import normalize_header, null_tokens_to_null, strip_unicode
 from trialkit.operators.indexing import with_later_min
 from trialkit.plans.sql_rules import (
     ALLOWED_STATUSES_SQL,
@@ -29,7 +29,7 @@ from trialkit.plans.sql_rules import (
     strict_date_sql,
     strip_sql,
 )
-from trialkit.sources.tables import null_raw_tokens, output_root, read_table
+from trialkit.sources.tables import RAW_TEXT_COLUMNS, null_raw_tokens, output_root, read_table
 
 # Normalised export headers and the study columns they fill.
 HEADER_TARGETS = {
@@ -223,6 +223,35 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     return records.withColumn("reasons", F.array_sort(found))
 
 
+def column_profile(raw: DataFrame) -> DataFrame:
+    """Missing, distinct, longest, most frequent and padded values of every raw text column.
+
+    Values are counted first, so what is left to compare is one row per column
+    and distinct value, whatever the most frequent value's share of the rows.
+    """
+    cells = distinct_records(raw.select("record_id", *RAW_TEXT_COLUMNS)).unpivot([], list(RAW_TEXT_COLUMNS), "column_name", "value")
+    counted = cells.groupBy("column_name", null_tokens_to_null("value").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    filled = F.col("value").isNotNull()
+    found = counted.groupBy("column_name").agg(
+        F.sum(F.when(~filled, F.col("n"))).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.length("value")).alias("max_length"),
+        F.min(F.when(filled, F.struct((-F.col("n")).alias("rank"), "value"))).alias("top"),
+        F.sum(F.when(F.col("value") != strip_unicode("value"), F.col("n"))).alias("padded"),
+    )
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, RAW_TEXT_COLUMNS))).alias("column_name"))
+    none = F.lit(0).cast("long")
+    return names.join(found, "column_name", "left").select(
+        "column_name",
+        F.coalesce("nulls", none).alias("nulls"),
+        F.coalesce("distinct_values", none).alias("distinct_values"),
+        "max_length",
+        F.col("top.value").alias("top_value"),
+        F.coalesce(-F.col("top.rank"), none).alias("top_count"),
+        F.coalesce("padded", none).alias("padded"),
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 
@@ -265,6 +294,11 @@ def extract_quality_metrics_job(spark: SparkSession, tables_dir: str) -> DataFra
     return extract_quality_metrics(read_table(spark, tables_dir, "extracts"), _records(spark, tables_dir))
 
 
+def column_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the raw export's text columns, to find data problems before a load."""
+    return column_profile(read_table(spark, tables_dir, "trial_records"))
+
+
 def quarantine_invalid_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write quarantined records (with reasons) and the records that continue to the load."""
     root = f"{output_root(spark)}/quarantine"
@@ -351,3 +385,14 @@ q AS (SELECT record_id, list_sort(list_filter([
                   OR length(study_type) > 50 OR length(phases) > 50 OR length(primary_purpose) > 50 THEN 'too_long' END
       ], lambda x: x IS NOT NULL)) AS reasons FROM s)
 SELECT record_id, reasons FROM q WHERE len(reasons) > 0"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH cells AS (UNPIVOT (SELECT DISTINCT ON (record_id) {", ".join(f"coalesce({c}, '') AS {c}" for c in RAW_TEXT_COLUMNS)} FROM trial_records)
+               ON {", ".join(RAW_TEXT_COLUMNS)} INTO NAME column_name VALUE v),
+typed AS (SELECT column_name, CASE WHEN v IN ({NULL_TOKENS_SQL}) THEN NULL ELSE v END AS v FROM cells),
+tops AS (SELECT column_name, v, count(*) AS n FROM typed WHERE v IS NOT NULL GROUP BY column_name, v
+         QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, v) = 1)
+SELECT t.column_name, count(*) - count(t.v) AS nulls, count(DISTINCT t.v) AS distinct_values, max(length(t.v)) AS max_length,
+       any_value(tops.v) AS top_value, coalesce(any_value(tops.n), 0) AS top_count,
+       count(*) FILTER (WHERE t.v <> {strip_sql("t.v")}) AS padded
+FROM typed t LEFT JOIN tops USING (column_name) GROUP BY t.column_name"""

@@ -85,7 +85,7 @@ kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY study_key ORDE
 conformed AS (
   SELECT study_key, brief_title, full_title, organization_full_name AS org_name, organization_class AS org_class,
          responsible_party, {map_status_sql("overall_status")} AS overall_status, study_type, phases AS phase,
-         {date} AS start_date, standard_age, primary_purpose, record_id, extract_id, conditions
+         {date} AS start_date, standard_age, primary_purpose, record_id, extract_id, conditions, enrollment
   FROM kept),
 studies AS (SELECT * FROM conformed {keep}),
 pairs AS (
