@@ -122,6 +122,17 @@ def test_benchmark_hits_equal_a_plain_scan(spark, odd_rows):
     assert 1 not in clean and clean[3] == words(40, 9) and clean[2] == "some here. É" and clean[5] == words(60, 5) + "! tail"
 
 
+def test_a_large_benchmark_in_blocks_gives_the_same_rows(spark, monkeypatch, tmp_path):
+    texts = [(1, words(30, 1), "a"), (1, words(30, 1), "a"), (2, words(12, 2), "a"), (3, words(40, 3), "a"), (4, None, "a")]
+    table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(1, words(30, 1)), (2, "x " + words(12, 2)), (3, words(15, 4))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    whole = sorted(map(tuple, decontamination.benchmark_overlap_job(spark, str(tmp_path)).collect()))
+    monkeypatch.setattr(decontamination, "WINDOWS_AT_ONCE", 8)
+    blocks = sorted(map(tuple, decontamination.benchmark_overlap_job(spark, str(tmp_path)).collect()))
+    assert whole == blocks and [row[:3] for row in whole] == [(1, 30, 30), (1, 30, 30), (2, 12, 12), (3, 40, 0), (4, 0, 0)]
+
+
 def test_targets_share_excess_again(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}

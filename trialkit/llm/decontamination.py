@@ -71,7 +71,11 @@ def _found_windows(length: int, codes: list[int]) -> Column:
 
 
 def scan_documents(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``ref``, ``n_words`` and ``hits`` (start and words of benchmark windows) of every document."""
+    """``ref``, ``n_words`` and ``hits`` (start and words of benchmark windows) of every document.
+
+    ``block`` numbers the part of the benchmark that was looked up; block 0 holds
+    every row of ``docs``, the others only those with hits.
+    """
     blocks = -(-windows.count() // WINDOWS_AT_ONCE) or 1
     words = docs.select(row_ref().alias("ref"), normalised_words(F.col("text")).alias("words"))
     none = F.array().cast("array<struct<start: int, window: array<string>>>")
@@ -81,11 +85,9 @@ def scan_documents(docs: DataFrame, windows: DataFrame) -> DataFrame:
         for row in windows.where(F.pmod("code", F.lit(blocks)) == block).select("length", "code").collect():
             codes.setdefault(row["length"], set()).add(row["code"])
         found = F.concat(none, *[_found_windows(length, sorted(of_length)) for length, of_length in codes.items()])
-        scans.append(words.select("ref", F.size("words").cast("long").alias("n_words"), found.alias("hits")))
-    if blocks == 1:
-        return stored(scans[0])
-    parts = stored(reduce(DataFrame.unionByName, scans))
-    return parts.groupBy("ref", "n_words").agg(F.flatten(F.collect_set("hits")).alias("hits"))
+        scan = words.select("ref", F.size("words").cast("long").alias("n_words"), found.alias("hits"), F.lit(block).alias("block"))
+        scans.append(scan.where(F.size("hits") > 0) if block else scan)
+    return stored(reduce(DataFrame.unionByName, scans))
 
 
 def benchmark_hits(scanned: DataFrame, windows: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = stored(benchmark_windows(read_table(spark, tables_dir, "benchmark")))
     scanned = scan_documents(docs, windows)
     items = F.coalesce("items", F.array().cast("array<string>"))
-    return scanned.join(benchmark_hits(scanned, windows), "ref", "left").select(
+    return scanned.where("block = 0").join(benchmark_hits(scanned, windows), "ref", "left").select(
         F.col("ref.id").alias("doc_id"),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
