@@ -66,6 +66,13 @@ def test_main_text_with_and_without_an_article(spark):
     assert page_wrappers.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    page = "<html><head class=ad><meta charset=utf-8><title>Tab</title><style>p{{}}</style>{end}<body><title-card>Big</title-card><p>Story</p></body></html>"
+    blocks = page_wrappers.page_blocks(page.format(end=""))
+    assert [b.text for b in blocks] == ["Big", "Story"] and not any(b.other_part for b in blocks)
+    assert blocks == page_wrappers.page_blocks(page.format(end="</head>"))
+
+
 def test_wrapper_folds_repeats_and_marks_optional_parts():
     Item = page_wrappers.Item
     one = page_wrappers.fold_repeats([Item("h", 1, False), *[Item("p", n, False) for n in range(2, 6)], Item("f", 9, False)])

@@ -26,7 +26,7 @@ from trialkit.sources.tables import read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|select|textarea|button|iframe|head)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|select|textarea|button|iframe|title)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)|[^>]*)>"
     r"|([^<]+|<)",
@@ -40,6 +40,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Tags that name no block; pages may leave out the end of their head.
+UNNAMED = VOID | {"head"}
 # Elements, and words in class, id or role, of parts that are not the article.
 OTHER_PARTS = frozenset("nav footer aside form menu dialog".split())
 OTHER_WORDS = frozenset(
@@ -98,7 +100,7 @@ def page_blocks(html: str | None) -> list[Block]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
                 del stack[depth:]
-        elif tag not in VOID:
+        elif tag not in UNNAMED:
             if stack[-1][0] == "p" or (tag in ("li", "td", "tr", "dd", "dt", "option") and stack[-1][0] == tag):
                 stack.pop()
             attributes = match[4]
