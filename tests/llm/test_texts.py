@@ -66,6 +66,17 @@ def test_main_text_with_and_without_an_article(spark):
     assert page_wrappers.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_only_texts_of_several_pages_are_template(spark):
+    story = "<div class='top'><p>Daily paper</p><p>Since 1900</p></div><h1>Title {i}</h1>{more}<div class='story'><p>Story {i}</p><p>End {i}</p></div>"
+    one = PAGE.format(body=story.format(i=0, more=""))
+    rows = [(i, "https://one.example/x", one) for i in range(4)]
+    rows += [(10 + i, "https://many.example/x", PAGE.format(body=story.format(i=i, more="<h2>Only here</h2>" * (i == 2)))) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r["page_id"]: r["text"] for r in page_wrappers.extract_main_text(pages).collect()}
+    assert {got[i] for i in range(4)} == {"Daily paper Since 1900 Title 0 Story 0 End 0"}
+    assert [got[10 + i] for i in range(4)] == [f"Title {i} {'Only here ' * (i == 2)}Story {i} End {i}" for i in range(4)]
+
+
 def test_a_head_without_end_tag_hides_no_text():
     page = "<html><head class=ad><meta charset=utf-8><title>Tab</title><style>p{{}}</style>{end}<body><title-card>Big</title-card><p>Story</p></body></html>"
     blocks = page_wrappers.page_blocks(page.format(end=""))

@@ -53,6 +53,8 @@ COMMENT_WORDS = frozenset("comment comments replies reply".split())
 # Only outside an article: there, a header holds its title.
 HEADERS = frozenset("header banner".split())
 LONGEST_GROUP = 4
+# A text belongs to the template if so many different pages of the host have it; two may just be copies of one article.
+TEMPLATE_PAGES = 3
 # Partial wrappers of a host are merged in so many groups before the last merge.
 MERGE_GROUPS = 256
 
@@ -65,11 +67,15 @@ class Block(NamedTuple):
 
 
 class Item(NamedTuple):
-    """A wrapper's part: ``name`` of a block or group, ``text`` hash (0: a slot), whether some pages lack it."""
+    """A wrapper's part: ``name`` of a block or group, ``text`` hash (0: a slot), whether some pages lack it.
+
+    ``pages`` are codes of different pages with that text, ``TEMPLATE_PAGES`` at most.
+    """
 
     name: str
     text: int
     optional: bool
+    pages: tuple[int, ...] = ()
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -123,27 +129,42 @@ def text_code(name: str, text: str) -> int:
     return (xxhash.xxh64_intdigest(f"{name}\n{text}") >> 1) or 1
 
 
-def fold_repeats(items: list[Item]) -> list[Item]:
-    """Replace runs of equal groups of up to ``LONGEST_GROUP`` names by one repeated group each, short groups first."""
+def repeats(names: list[str]) -> list[tuple[str, int, int]]:
+    """``names`` with runs of equal groups of up to ``LONGEST_GROUP`` as one repeated group each, short groups first.
+
+    Each comes with the start and end of the names it stands for.
+    """
+    found = [(name, i, i + 1) for i, name in enumerate(names)]
     for size in range(1, LONGEST_GROUP + 1):
         out, i = [], 0
-        names = [item.name for item in items]
-        while i < len(items):
+        names = [name for name, _, _ in found]
+        while i < len(found):
             end = i + size
-            while end < len(items) and names[end : end + size] == names[i : i + size]:
+            while end < len(found) and names[end : end + size] == names[i : i + size]:
                 end += size
             if end > i + size:
-                out.append(Item(f"({' '.join(names[i : i + size])})+", 0, False))
+                out.append((f"({' '.join(names[i : i + size])})+", found[i][1], found[end - 1][2]))
                 i = end
             else:
-                out.append(items[i])
+                out.append(found[i])
                 i += 1
-        items = out
-    return items
+        found = out
+    return found
+
+
+def fold_repeats(items: list[Item]) -> list[Item]:
+    """``items`` with one item for each repeated group; its text is that of all its members."""
+
+    def group(name: str, members: list[Item]) -> Item:
+        return Item(name, text_code(name, " ".join(str(m.text) for m in members)), False, members[0].pages)
+
+    return [items[a] if b == a + 1 else group(name, items[a:b]) for name, a, b in repeats([item.name for item in items])]
 
 
 def page_items(blocks: list[Block]) -> list[Item]:
-    return fold_repeats([Item(b.name, text_code(b.name, b.text), False) for b in blocks])
+    codes = [text_code(b.name, b.text) for b in blocks]
+    page = (text_code("", " ".join(map(str, codes))),)
+    return fold_repeats([Item(b.name, code, False, page) for b, code in zip(blocks, codes)])
 
 
 def align(wrapper: list[Item], other: list[Item]) -> list[Item]:
@@ -158,7 +179,11 @@ def align(wrapper: list[Item], other: list[Item]) -> list[Item]:
         if kind == "equal":
             for x, y in zip(wrapper[a:b], other[c:d]):
                 name = max(x.name, y.name, key=len)
-                merged.append(Item(name, x.text if x.text == y.text else 0, x.optional or y.optional))
+                if x.text == y.text != 0:
+                    pages = x.pages if x.pages == y.pages else tuple(sorted({*x.pages, *y.pages})[:TEMPLATE_PAGES])
+                    merged.append(Item(name, x.text, x.optional or y.optional, pages))
+                else:
+                    merged.append(Item(name, 0, x.optional or y.optional))
         else:
             merged += [item._replace(optional=True) for item in (*wrapper[a:b], *other[c:d])]
     return merged
@@ -176,17 +201,17 @@ def _host(url: str = "url"):
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``names``, ``texts`` and ``optionals`` of each host's wrapper (``pages`` has url and html).
+    """``host``, ``names``, ``texts``, ``optionals`` and ``holders`` of each host's wrapper (``pages`` has url and html).
 
     Each task folds its own pages of a host first, so a host with many pages costs
     one partial wrapper a task; those are merged in two steps.
     """
-    parts = "host struct<host: string>, names array<string>, texts array<long>, optionals array<boolean>"
+    parts = "host struct<host: string>, names array<string>, texts array<long>, optionals array<boolean>, holders array<array<long>>"
 
     def rows(found: dict[str, list[Item]]) -> pd.DataFrame:
-        columns = [[[item[k] for item in items] for items in found.values()] for k in range(3)]
+        columns = [[[item[k] for item in items] for items in found.values()] for k in range(4)]
         hosts = [{"host": host} for host in found]
-        return pd.DataFrame({"host": hosts, "names": columns[0], "texts": columns[1], "optionals": columns[2]})
+        return pd.DataFrame({"host": hosts, "names": columns[0], "texts": columns[1], "optionals": columns[2], "holders": columns[3]})
 
     def from_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, list[Item]] = {}
@@ -199,7 +224,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             yield rows(found)
 
     def merged(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        wrappers = [[Item(*item) for item in zip(*columns)] for columns in zip(frame["names"], frame["texts"], frame["optionals"])]
+        partials = zip(frame["names"], frame["texts"], frame["optionals"], frame["holders"])
+        wrappers = [[Item(*item, tuple(held.tolist())) for *item, held in zip(*columns)] for columns in partials]
         return rows({frame["host"].iloc[0]["host"]: merge_wrappers(wrappers)})
 
     partial = pages.select(_host().alias("host"), "html").mapInPandas(from_pages, parts)
@@ -207,22 +233,27 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return grouped.groupBy("host").applyInPandas(merged, parts)
 
 
+def in_slots(blocks: list[Block], template: frozenset[int]) -> list[Block]:
+    """The blocks of a page that are not the template's: those in slots of its host's wrapper."""
+    parts = zip(page_items(blocks), repeats([b.name for b in blocks]))
+    return [b for item, (_, start, end) in parts if item.text not in template for b in blocks[start:end]]
+
+
 def main_text(html: str | None, template: frozenset[int]) -> str:
     """The article of a page; of a page without one, all that is neither template text nor another part."""
-    blocks = [b for b in page_blocks(html) if not b.other_part]
-    article = [b for b in blocks if b.in_article]
-    return " ".join(b.text for b in article or (b for b in blocks if text_code(b.name, b.text) not in template))
+    blocks = page_blocks(html)
+    article = [b for b in blocks if b.in_article and not b.other_part]
+    return " ".join(b.text for b in article or in_slots(blocks, template) if not b.other_part)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and others) with ``text`` in place of html.
 
-    Null and empty pages have an empty text.  Hosts whose pages never differ, such as
-    hosts with one page, have no template texts; pages without a url share one host.
+    Null and empty pages have an empty text.  Hosts with fewer than ``TEMPLATE_PAGES``
+    different pages have no template texts; pages without a url share one host.
     """
-    # A wrapper without slots comes from copies of one page and says nothing about its template.
-    learned = stored(host_wrappers(pages)).where(F.exists("texts", lambda t: t == 0))
-    templates = stored(learned.select("host", F.filter("texts", lambda t: t != 0).alias("template")))
+    fixed = F.filter(F.arrays_zip("texts", "holders"), lambda item: F.size(item["holders"]) >= TEMPLATE_PAGES)
+    templates = stored(host_wrappers(pages).select("host", fixed["texts"].alias("template")))
 
     @F.pandas_udf("string")
     def text(html: pd.Series, template: pd.Series) -> pd.Series:
