@@ -77,6 +77,17 @@ def test_only_texts_of_several_pages_are_template(spark):
     assert [got[10 + i] for i in range(4)] == [f"Title {i} {'Only here ' * (i == 2)}Story {i} End {i}" for i in range(4)]
 
 
+def test_template_texts_inside_articles_go(spark):
+    article = "<article><h1>Title {i}</h1><p>Story {i}</p><p>End {i}</p><div class='pitch'><p>Write to us</p><p>We answer</p></div></article>"
+    rows = [(i, "https://a.example/x", PAGE.format(body=article.format(i=i))) for i in range(4)]
+    same = "<p>{i} readers</p><main><h1>Notice</h1><p>Closed today</p></main>"
+    rows += [(10 + i, "https://b.example/x", PAGE.format(body=same.format(i=i))) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r["page_id"]: r["text"] for r in page_wrappers.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(4)] == [f"Title {i} Story {i} End {i}" for i in range(4)]
+    assert [got[10 + i] for i in range(4)] == ["Notice Closed today"] * 4
+
+
 def test_a_head_without_end_tag_hides_no_text():
     page = "<html><head class=ad><meta charset=utf-8><title>Tab</title><style>p{{}}</style>{end}<body><title-card>Big</title-card><p>Story</p></body></html>"
     blocks = page_wrappers.page_blocks(page.format(end=""))

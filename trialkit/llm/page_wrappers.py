@@ -5,7 +5,8 @@ equal names, and of equal groups of names, fold into repeated groups.  Pages of
 host are aligned one after the other: a block that only some have becomes optional,
 and text that differs becomes a slot.  What is left, a regular expression without
 alternatives, is the host's wrapper.  Its fixed texts belong to the template; a page's
-main text is what stands in the slots of its article.
+main text is what stands in the slots, less the parts that tags and class names show
+to be something else.
 """
 
 from __future__ import annotations
@@ -240,10 +241,18 @@ def in_slots(blocks: list[Block], template: frozenset[int]) -> list[Block]:
 
 
 def main_text(html: str | None, template: frozenset[int]) -> str:
-    """The article of a page; of a page without one, all that is neither template text nor another part."""
+    """What stands in the slots of the host's wrapper, without other parts; on pages with an article, only the article's.
+
+    If nothing is left, as on near copies of one page, the template's texts stay.
+    """
     blocks = page_blocks(html)
-    article = [b for b in blocks if b.in_article and not b.other_part]
-    return " ".join(b.text for b in article or in_slots(blocks, template) if not b.other_part)
+    slots = in_slots(blocks, template)
+    for inside in (True, False):
+        for chosen in (slots, blocks):
+            found = [b.text for b in chosen if not b.other_part and b.in_article >= inside]
+            if found:
+                return " ".join(found)
+    return ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
