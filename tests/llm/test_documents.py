@@ -122,6 +122,14 @@ def test_benchmark_hits_equal_a_plain_scan(spark, odd_rows):
     assert 1 not in clean and clean[3] == words(40, 9) and clean[2] == "some here. É" and clean[5] == words(60, 5) + "! tail"
 
 
+def test_text_after_the_last_word_stays(spark):
+    item = words(12, 1)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [(1, f"{words(40, 2)} {item} (the end.)\n\n", "s"), (2, f"{words(40, 3)} {item}.\n", "s")]
+    clean = {r["doc_id"]: r["text"] for r in decontamination.remove_benchmark_text(table(spark, texts), benchmark).collect()}
+    assert clean == {1: f"{words(40, 2)} (the end.)\n\n", 2: f"{words(40, 3)}.\n"}
+
+
 def test_a_large_benchmark_in_blocks_gives_the_same_rows(spark, monkeypatch, tmp_path):
     texts = [(1, words(30, 1), "a"), (1, words(30, 1), "a"), (2, words(12, 2), "a"), (3, words(40, 3), "a"), (4, None, "a")]
     table(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")

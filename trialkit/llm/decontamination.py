@@ -127,7 +127,8 @@ def remove_benchmark_text(
         "pieces", F.when(F.col("n_hit") > 0, F.regexp_extract_all("doc.text", F.lit(UP_TO_WORD_END), F.lit(0)))
     )
     clean = F.filter("pieces", lambda _, i: ~F.exists("spans", lambda span: (i >= span["start"]) & (i < span["end"])))
-    text = F.when(F.col("pieces").isNull(), F.col("doc.text")).otherwise(F.array_join(clean, ""))
+    rest = F.substring("doc.text", F.length(F.array_join("pieces", "")) + 1, F.length("doc.text"))
+    text = F.when(F.col("pieces").isNull(), F.col("doc.text")).otherwise(F.concat(F.array_join(clean, ""), rest))
     kept = joined.where(F.col("n_hit").isNull() | (F.col("n_hit") <= max_hit_share * F.size("pieces")))
     return kept.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
