@@ -79,6 +79,18 @@ def test_no_repeated_run_is_left(spark, odd_rows):
     assert max(runs.values()) == 1
 
 
+def test_a_passage_goes_whole_if_its_first_holder_has_a_part(spark):
+    # Four lines of 15 words; the first document has the first three, the second all four.
+    texts = []
+    for n in range(0, 120, 10):
+        passage = [words(15, f"passage {n + i}") for i in range(4)]
+        own = [words(30, f"own {n + i}") for i in range(5)]
+        held = [[own[0], *passage[:3], own[1]], [own[2], *passage], [own[3], *passage, own[4]]]
+        texts += [(n + i, "\n".join(lines), "s") for i, lines in enumerate(held)]
+    got = {r["doc_id"]: r["n_removed"] for r in repeated_lines.remove_repeated_lines(table(spark, texts)).select("doc.*", "n_removed").collect()}
+    assert [got[n + 2] for n in range(0, 120, 10)] == [4] * 12
+
+
 def test_quality_measures(spark, odd_rows):
     texts = [(1, "a b c a b c # x\nrow one\nrow one\n\n<x> | $", "s"), (2, words(80, 1), "s"), (3, ("tell me more " * 30), "s")]
     docs = table(spark, texts + odd_rows)

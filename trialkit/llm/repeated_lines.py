@@ -5,8 +5,10 @@ shortest run with ``guarantee_words``.  Every window keeps its smallest gram has
 as a fingerprint, so two documents that share a run of ``guarantee_words`` words
 share a fingerprint in it.  Each later occurrence of a fingerprint is lined up
 with the first one and the match is extended line by line both ways; the whole
-repeated run goes.  Because only the first occurrence serves as a partner, work
-grows with the number of copies, not with its square.
+repeated run goes.  The first document with a gram may hold only a part of a
+passage, so the windows are fingerprints too: those that start or end at a line
+cover every line of a repeated passage.  Because only the first occurrence serves
+as a partner, work grows with the number of copies, not with its square.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ PICKS = "array<struct<gram: long, line: int>>"
 
 
 def winnow(text: str | None, noise_words: int, guarantee_words: int) -> tuple[np.ndarray, list[dict]]:
-    """Hashes of the lines of ``text`` and the fingerprints (gram hash, line number) that its windows keep."""
+    """Hashes of the lines of ``text`` and its fingerprints (hash, line number): the grams that windows keep, and the windows."""
     lines = [b" ".join(line.split()) for line in (text or "").encode("utf-8", "replace").split(b"\n")]
     hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
     words = np.array([line.count(b" ") + 1 if line else 0 for line in lines])
@@ -46,7 +48,15 @@ def winnow(text: str | None, noise_words: int, guarantee_words: int) -> tuple[np
         for i, (stop, end) in enumerate(zip(last.tolist(), window_ends.tolist()))
         if end < len(lines)
     }
-    return hashes, [{"gram": grams[i] - (1 << 63), "line": int(starts[i])} for i in sorted(picked)]
+    prints = {(int(starts[i]), grams[i]) for i in picked}
+    # The shortest windows from each line on, and up to each line.
+    worded = np.flatnonzero(words)
+    ends_at = np.searchsorted(before + words, before[worded] + guarantee_words)
+    up_to = worded[(before + words)[worded] >= guarantee_words]
+    starts_at = np.searchsorted(before, (before + words)[up_to] - guarantee_words, "right") - 1
+    windows = {*zip(worded.tolist(), ends_at.tolist()), *zip(starts_at.tolist(), up_to.tolist())}
+    prints |= {(a, xxhash.xxh64_intdigest(raw[8 * a : 8 * b + 8])) for a, b in windows if b < len(lines)}
+    return hashes, [{"gram": code - (1 << 63), "line": line} for line, code in sorted(prints)]
 
 
 def extend(lines: np.ndarray, other: np.ndarray, pairs: list[dict]) -> list[dict]:
