@@ -136,19 +136,21 @@ def _may_be_similar(a: str, b: str, min_percent: int) -> Column:
 def _meetings(sets: DataFrame) -> DataFrame:
     """Rows (key, node, hub) of the sets that meet others on a key; ``hub`` is the most typical of them.
 
-    That is the one whose chunks are the most frequent among all sets: copies made
-    from one text differ from each other in more places than from that text.
+    That is the one whose chunks and pieces of bitmap are the most frequent: copies
+    made from one text differ from each other in more places than from that text.
     """
-    chunks = sets.select("node", F.posexplode("chunks").alias("chunk", "value"))
-    frequent = chunks.groupBy("chunk", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    typical = chunks.join(frequent, ["chunk", "value"]).groupBy("node").agg(F.sum("n").alias("weight"))
     masks = [~(((1 << VALUE_BITS) - 1) << (VALUE_BITS * i)) for i in range(CHUNK_VALUES)]
     masks = [(m + (1 << 63)) % (1 << 64) - (1 << 63) for m in masks]
+    chunks = sets.select("node", F.posexplode("chunks").alias("chunk", "value"))
     left_out = [F.struct(F.lit(i).alias("i"), F.col("value").bitwiseAND(F.lit(m)).alias("rest")) for i, m in enumerate(masks)]
     keyed = chunks.select("node", "chunk", F.explode(F.array(*left_out)).alias("part"))
     keyed = keyed.select("node", F.xxhash64("chunk", "part.i", "part.rest").alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    met = stored(keyed.join(shared, "key").join(typical, "node", "left"))
+    met = stored(keyed.join(shared, "key"))
+    marks = sets.join(met.select("node").distinct(), "node").select("node", F.posexplode(F.concat("chunks", "bitmap")).alias("place", "mark"))
+    frequent = marks.groupBy("place", "mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    typical = marks.join(frequent, ["place", "mark"]).groupBy("node").agg(F.sum("n").alias("weight"))
+    met = met.join(typical, "node", "left")
     hubs = met.groupBy("key").agg(F.max(F.struct(F.coalesce("weight", F.lit(0)).alias("weight"), "node")).alias("hub"))
     return met.select("key", "node").join(hubs.select("key", F.col("hub.node").alias("hub")), "key")
 
