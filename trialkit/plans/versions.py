@@ -24,11 +24,13 @@ from trialkit.sources.tables import read_raw_records, read_table
 COMPLETED = "COMPLETED"
 
 
-def _status() -> Column:
+def version_status() -> Column:
+    """A version's status by the load's rules."""
     return map_status(null_tokens_to_null("overall_status")).alias("overall_status")
 
 
-def _date(name: str) -> Column:
+def version_date(name: str) -> Column:
+    """A version's date by the load's rules."""
     return lenient_date(null_tokens_to_null(name)).alias(name)
 
 
@@ -41,7 +43,7 @@ def version_history(versions: DataFrame) -> DataFrame:
     by_record = Window.partitionBy("record_id")
     arrival, posted = by_record.orderBy("posted_at", "version_id"), by_record.orderBy("posted_at")
     state = F.struct("overall_status", "start_date", "completion_date")
-    read = versions.select("record_id", "version_id", "posted_at", _status(), _date("start_date"), _date("completion_date"))
+    read = versions.select("record_id", "version_id", "posted_at", version_status(), version_date("start_date"), version_date("completion_date"))
     last = read.withColumn("next", F.lead("posted_at").over(arrival)).where(~F.col("next").eqNullSafe(F.col("posted_at")))
     changes = last.withColumn("before", F.lag(state).over(posted)).where(~state.eqNullSafe(F.col("before")))
     valid_to = F.lead("posted_at").over(posted)
@@ -71,7 +73,7 @@ def completion_date_audit(kept: DataFrame, versions: DataFrame, as_of: datetime.
     before the start only if no choice of days puts it right.
     """
     raw = current_versions(kept, versions, ["study_key"], ["overall_status", "start_date", "completion_date"])
-    dated = raw.select("study_key", _status(), _date("start_date"), _date("completion_date"), last_possible_day("completion_date").alias("latest_end"))
+    dated = raw.select("study_key", version_status(), version_date("start_date"), version_date("completion_date"), last_possible_day("completion_date").alias("latest_end"))
     completed = F.col("overall_status") == COMPLETED
     issues = F.array_compact(
         F.array(
@@ -86,7 +88,7 @@ def completion_date_audit(kept: DataFrame, versions: DataFrame, as_of: datetime.
 def trial_durations(kept: DataFrame, versions: DataFrame, as_of: datetime.date = REFERENCE_DATE) -> DataFrame:
     """Days from start to completion of completed trials, by phase and start year."""
     raw = current_versions(kept, versions, ["study_key", "phase"], ["overall_status", "start_date", "completion_date"])
-    ended = raw.select("phase", _status(), _date("start_date"), _date("completion_date")).where(
+    ended = raw.select("phase", version_status(), version_date("start_date"), version_date("completion_date")).where(
         (F.col("overall_status") == COMPLETED) & (F.col("start_date") <= F.col("completion_date")) & (F.col("completion_date") <= F.lit(as_of))
     )
     days = ended.select("phase", F.year("start_date").alias("start_year"), F.datediff("completion_date", "start_date").alias("days"))
@@ -107,7 +109,7 @@ def intervention_completion_rates(kept: DataFrame, versions: DataFrame) -> DataF
     """Studies per intervention name and how many of them completed."""
     current = current_versions(kept, versions, ["study_key"], ["overall_status", "interventions"])
     names = F.array_distinct(F.array_compact(F.transform("interventions", lambda x: _clean(x["name"]))))
-    listed = current.select(_status(), F.explode(names).alias("intervention"))
+    listed = current.select(version_status(), F.explode(names).alias("intervention"))
     counts = listed.groupBy("intervention").agg(
         F.count(F.lit(1)).alias("number_of_studies"), F.count_if(F.col("overall_status") == COMPLETED).alias("completed")
     )
@@ -122,7 +124,7 @@ def trials_by_country(kept: DataFrame, versions: DataFrame) -> DataFrame:
     """
     current = current_versions(kept, versions, ["study_key"], ["overall_status", "locations"])
     place = F.transform("locations", lambda x: F.struct(_clean(x["country"]).alias("country"), _clean(x["city"]).alias("city")))
-    sites = current.select(_status(), F.array_sort(F.array_distinct(F.filter(place, lambda x: x["country"].isNotNull()))).alias("sites"))
+    sites = current.select(version_status(), F.array_sort(F.array_distinct(F.filter(place, lambda x: x["country"].isNotNull()))).alias("sites"))
     placed = sites.where(F.size("sites") > 0)
     total = placed.select(F.count(F.lit(1))).scalar()
     each = placed.select("overall_status", "sites", F.posexplode("sites").alias("i", "site"))
@@ -145,7 +147,8 @@ def trials_by_country(kept: DataFrame, versions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def versioned_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Kept studies of a fresh load, and the posted versions."""
     return kept_studies(read_raw_records(spark, tables_dir)), read_table(spark, tables_dir, "study_versions")
 
 
@@ -156,22 +159,22 @@ def version_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def completion_date_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded studies with contradictory, missing or future dates."""
-    return completion_date_audit(*_tables(spark, tables_dir))
+    return completion_date_audit(*versioned_tables(spark, tables_dir))
 
 
 def trial_durations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long completed trials lasted, by phase and start year."""
-    return trial_durations(*_tables(spark, tables_dir))
+    return trial_durations(*versioned_tables(spark, tables_dir))
 
 
 def intervention_completion_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completion rate of every intervention."""
-    return intervention_completion_rates(*_tables(spark, tables_dir))
+    return intervention_completion_rates(*versioned_tables(spark, tables_dir))
 
 
 def trials_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of loaded studies over countries."""
-    return trials_by_country(*_tables(spark, tables_dir))
+    return trials_by_country(*versioned_tables(spark, tables_dir))
 
 
 # ------------------------------------------------------- result statements (DuckDB)
