@@ -4,6 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from trialkit.plans.publishing import csv_registry_load_job
+from trialkit.sources.tables import OUTPUT_DIR_CONF
 from trialkit.plans.csv_ingest import delivered_records, ingest_deliveries
 from trialkit.sources.csv_text import csv_cells, csv_records, infer_cell_types
 
@@ -97,3 +99,22 @@ def test_delivering_a_file_again_replaces_its_rows(spark):
     again = spark.createDataFrame([(1, "Brief Title\nbad,row\n")], "file_id long, content string")
     assert ingest_deliveries(spark, again, root).count() == 0
     assert [r["brief_title"] for r in ingest_deliveries(spark, first.where("file_id = 2"), root).collect()] == ["C"]
+
+
+def test_first_matching_header_counts_and_large_file_ids_survive(spark, tmp_path):
+    """The uploads are made up for the test."""
+    large = 8589934597
+    files = [
+        (large, "a.csv", "Brief Title,Phase,Phases\nOne,PHASE1,PHASE2\nTwo,PHASE3,\n"),
+        (5, "b.csv", "Brief Title,Phases,Phase\nOne,PHASE4,PHASE2\nThree,PHASE1,x,y\n"),
+    ]
+    rows = spark.createDataFrame(files, "file_id long, file_name string, content string")
+    rows.withColumn("received_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(f"{tmp_path}/csv_files.parquet")
+    before = spark.conf.get(OUTPUT_DIR_CONF, None)
+    spark.conf.set(OUTPUT_DIR_CONF, f"{tmp_path}/out")
+    try:
+        loads = [csv_registry_load_job(spark, str(tmp_path)).collect() for _ in range(2)]
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF) if before is None else spark.conf.set(OUTPUT_DIR_CONF, before)
+    for load in loads:
+        assert sorted((r.brief_title, r.phase, r.file_id, r.record_no) for r in load) == [("One", "PHASE4", 5, 1), ("Two", "PHASE3", large, 2)]

@@ -87,7 +87,24 @@ def test_incremental_merge_equals_full_load_and_is_idempotent(spark, monkeypatch
     assert version == extracts.count()
     assert incremental.apply_extracts(spark, raw, extracts, root) == version
     assert_same_rows(incremental.merged_studies(spark, root, version), loading.REGISTRY_STUDIES_SQL, d)
-    assert os.path.isdir(f"{root}/state/v{version}/study_conditions")
+    assert os.path.isdir(f"{incremental.state_folder(spark, root, version)}/study_conditions")
+
+
+def test_incremental_merge_goes_on_after_a_stop_while_writing_tables(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="trialkit-merge-")
+    d = tables_dir("sf0.001")
+    raw, extracts = read_table(spark, d, "trial_records"), read_table(spark, d, "extracts").limit(2)
+
+    def stop(pairs, dimension):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "study_condition_bridge", stop)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.apply_extracts(spark, raw, extracts, root)
+    os.makedirs(f"{root}/{incremental.STATE_LOG}/_temporary")  # as a first write that was stopped leaves it
+    version = incremental.apply_extracts(spark, raw, extracts, root)
+    assert version == 2 and incremental.merged_studies(spark, root, version).count() > 0
 
 
 def test_empty_input_loads_and_analyses(spark):

@@ -59,7 +59,7 @@ def test_unexpected_status_counts_retract(spark, split_input, monkeypatch):
     assert set(winners.columns) == {"study_key", "record_id", "overall_status", "batch_id"}
     replaced = winners.groupBy("study_key").count().where(F.col("count") > 1)
     assert replaced.count() > 0
-    assert spark.read.parquet(f"{root}/winners_compact").select("upto").distinct().count() == 2
+    assert spark.read.parquet(f"{root}/_compactions").count() == 2
     assert_same_rows(S.unexpected_status_counts(spark, root), loading.UNEXPECTED_STATUS_COUNTS_SQL, tables_dir("odd"))
 
 
@@ -84,3 +84,22 @@ def test_empty_stream_gives_empty_results(spark):
     extracts = read_table(spark, tables_dir("sf0.001"), "extracts")
     counts = S.extract_quality_counts(spark, extracts, root)
     assert counts.count() == extracts.count() and counts.where("rows <> 0").count() == 0
+
+
+def test_only_changed_studies_are_recorded_and_stopped_compactions_ignored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 1)
+    root = str(tmp_path)
+    batch = lambda *rows: spark.createDataFrame(rows, "study_key string, record_id long, overall_status string")
+    record = lambda rows, n: [tuple(r) for r in S._record_winners(spark, root, batch(*rows), n)[0].collect()]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(S, "literal_rows", stop)  # the compaction is written but not logged
+        with pytest.raises(KeyboardInterrupt):
+            record([("a", 5, "x"), ("b", 6, "x")], 0)
+    (tmp_path / "_compactions/_temporary").mkdir(parents=True)
+    assert sorted(record([("a", 5, "x"), ("b", 6, "x")], 0)) == [("a", 5, "x"), ("b", 6, "x")]
+    assert record([("a", 5, "x"), ("b", 2, "y")], 1) == [("b", 2, "y")]
+    assert sorted(map(tuple, S.current_winners(spark, root).collect())) == [("a", 5, "x"), ("b", 2, "y")]

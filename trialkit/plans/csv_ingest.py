@@ -11,7 +11,7 @@ from trialkit.sources.csv_text import csv_cells, csv_records, infer_cell_types
 from trialkit.sources.snapshots import new_snapshot_id
 from trialkit.sources.tables import RAW_TEXT_COLUMNS, output_root, read_table
 
-# Raw registry columns and the normalised CSV headers that fill them, in order of preference.
+# Raw registry columns and the normalised CSV headers that fill them; the first such header of a file counts.
 DELIVERY_HEADERS = {c: (c,) for c in RAW_TEXT_COLUMNS}
 DELIVERY_HEADERS["phases"] = ("phases", "phase")
 
@@ -27,11 +27,9 @@ def delivered_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = records.withColumn("_norm", normalized)
 
     def value_of(target: str):
-        pos = None
-        for name in DELIVERY_HEADERS[target]:
-            p = F.nullif(F.array_position("_norm", F.lit(name)), F.lit(0))
-            pos = p if pos is None else F.coalesce(pos, p)
-        return null_tokens_to_null(F.element_at("fields", pos.cast("int")), CSV_NULL_TOKENS).alias(target)
+        positions = [F.nullif(F.array_position("_norm", F.lit(name)), F.lit(0)) for name in DELIVERY_HEADERS[target]]
+        first = F.array_min(F.array(*positions))
+        return null_tokens_to_null(F.element_at("fields", first.cast("int")), CSV_NULL_TOKENS).alias(target)
 
     good = body.where(F.size("fields") == F.size("header"))
     parsed = good.select("file_id", "record_no", *[value_of(c) for c in RAW_TEXT_COLUMNS])

@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 
 APPLIED_LOG = "_applied_extracts"
 COMPACTED_LOG = "_compacted_winners"
+# Complete sets of tables: a version is in this log once all three are written.
+STATE_LOG = "_states"
 # Winners are merged into one folder, a row per study, when they lie in more folders than this.
 MOST_FOLDERS = 10
 
@@ -92,23 +94,33 @@ def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, roo
         if len(folders) > MOST_FOLDERS:
             folders = [compact_winners(spark, folders, version, root)]
         log.info("applied extract %s as state version %d", extract_id, version)
-    if version and read_if_present(spark, f"{root}/state/v{version}/study_conditions") is None:
-        write_state(current_winners(spark, folders), f"{root}/state/v{version}")
+    if version and state_folder(spark, root, version) is None:
+        folder = f"{root}/state/{uuid4().hex}"
+        write_state(current_winners(spark, folders), folder)
+        row = literal_rows(spark, [(version, folder)], [("version", "bigint"), ("folder", "string")])
+        row.coalesce(1).write.mode("append").parquet(f"{root}/{STATE_LOG}")
     return version
 
 
+def state_folder(spark: SparkSession, root: str, version: int) -> str | None:
+    """Where the tables of ``version`` are, or None if they aren't complete."""
+    states = read_if_present(spark, f"{root}/{STATE_LOG}")
+    row = None if states is None else states.where(F.col("version") == version).first()
+    return row and row["folder"]
+
+
 def write_state(winners: DataFrame, folder: str) -> None:
     """Write the study, condition and link tables of the kept records."""
     kept = conform_studies(winners)
-    kept.select(*STUDY_COLUMNS).write.mode("overwrite").parquet(f"{folder}/studies")
+    kept.select(*STUDY_COLUMNS).write.parquet(f"{folder}/studies")
     pairs = study_condition_pairs(kept)
-    condition_dimension(pairs).write.mode("overwrite").parquet(f"{folder}/conditions")
+    condition_dimension(pairs).write.parquet(f"{folder}/conditions")
     dimension = winners.sparkSession.read.parquet(f"{folder}/conditions")
-    study_condition_bridge(pairs, dimension).write.mode("overwrite").parquet(f"{folder}/study_conditions")
+    study_condition_bridge(pairs, dimension).write.parquet(f"{folder}/study_conditions")
 
 
 def merged_studies(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{root}/state/v{version}/studies").select(*STUDY_COLUMNS)
+    return spark.read.parquet(f"{state_folder(spark, root, version)}/studies").select(*STUDY_COLUMNS)
 
 
 def incremental_extract_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:

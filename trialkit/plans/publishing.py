@@ -192,14 +192,10 @@ def csv_registry_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{output_root(spark)}/registry_csv"
     delivered = ingest_deliveries(spark, read_table(spark, tables_dir, "csv_files"), f"{root}/deliveries")
     # Source order: file by file, record by record.
-    raw = delivered.withColumn("record_id", F.shiftleft("file_id", 31) + F.col("record_no"))
+    raw = delivered.withColumn("record_id", F.struct("file_id", "record_no"))
     sid, _ = load_and_publish(spark, null_raw_tokens(raw), root)
     kept = read_snapshot(spark, root, "kept_records", sid)
-    return kept.select(
-        *STUDY_COLUMNS,
-        F.shiftright("record_id", 31).alias("file_id"),
-        F.col("record_id").bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("record_no"),
-    )
+    return kept.select(*STUDY_COLUMNS, "record_id.file_id", "record_id.record_no")
 
 
 def refresh_audit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,11 +41,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised.
+
+    A first write that was stopped leaves a folder without data: that is nothing, too.
+    """
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,27 +96,26 @@ def winner_stream(raw_stream: DataFrame, *columns: str) -> DataFrame:
 COMPACT_EVERY = 10
 
 
-def _compacted_upto(spark: SparkSession, root: str, before: int | None) -> int | None:
-    """The newest compaction covering only batches before ``before`` (all when None)."""
-    compacted = read_if_present(spark, f"{root}/winners_compact")
+def _newest_compaction(spark: SparkSession, root: str, before: int | None) -> tuple[int, str] | None:
+    """Last batch and folder of the newest complete compaction of batches before ``before`` (of all when None)."""
+    compacted = read_if_present(spark, f"{root}/_compactions")
     if compacted is None:
         return None
-    marks = compacted.select("upto").distinct()
     if before is not None:
-        marks = marks.where(F.col("upto") < before)
-    row = marks.agg(F.max("upto").alias("m")).first()
-    return None if row is None else row["m"]
+        compacted = compacted.where(F.col("upto") < before)
+    row = compacted.orderBy(F.desc("upto")).first()
+    return row and (row["upto"], row["folder"])
 
 
 def _winners_before(spark: SparkSession, root: str, before: int | None) -> DataFrame | None:
     """All winner rows of batches before ``before``: newest compaction plus later log batches."""
-    upto = _compacted_upto(spark, root, before)
+    compaction = _newest_compaction(spark, root, before)
     log_rows = _read_log(spark, root, "winners", before=before)
-    if log_rows is not None and upto is not None:
-        log_rows = log_rows.where(F.col("batch_id") > upto)
+    if log_rows is not None and compaction:
+        log_rows = log_rows.where(F.col("batch_id") > compaction[0])
     parts = []
-    if upto is not None:
-        parts.append(spark.read.parquet(f"{root}/winners_compact").where(F.col("upto") == upto).drop("upto"))
+    if compaction:
+        parts.append(spark.read.parquet(compaction[1]))
     if log_rows is not None:
         parts.append(log_rows.drop("batch_id"))
     if not parts:
@@ -139,20 +139,29 @@ def _record_winners(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Write this batch's new winners; return them (read back) and the winners they replace.
 
-    Every ``compact_every`` batches the winners up to this batch are compacted
-    to one row per key, so later lookups read that plus the batches after it,
-    not the whole history.  Compaction is recomputed identically on replay.
+    The stream also reports studies of which only later records came; their winner
+    stays, so they are left out.  Every ``compact_every`` batches the winners up to this
+    batch are compacted to one row per key, so later lookups read that plus the
+    batches after it, not the whole history.  A compaction counts once it is logged.
     """
     compact_every = COMPACT_EVERY if compact_every is None else compact_every
     path = _batch_path(root, "winners", batch_id)
-    batch_df.write.mode("overwrite").parquet(path)
-    new = spark.read.parquet(path)
+    offered = batch_df.persist()
+    known = _previous_winners(spark, root, batch_id, offered.select("study_key"))
+    won = offered
+    if known is not None:
+        known = known.select("study_key", F.col("record_id").alias("known_id"))
+        won = offered.join(known, "study_key", "left").where("known_id is null or record_id < known_id").drop("known_id")
+    won.write.mode("overwrite").parquet(path)
+    offered.unpersist()
+    new = spark.read.schema(batch_df.schema).parquet(path)
     previous = _previous_winners(spark, root, batch_id, new.select("study_key"))
     if compact_every and (batch_id + 1) % compact_every == 0:
         everything = _winners_before(spark, root, batch_id + 1)
-        keep_first(everything, "study_key", "record_id").write.mode("overwrite").parquet(
-            f"{root}/winners_compact/upto={batch_id}"
-        )
+        folder = f"{root}/compacted/{uuid4().hex}"
+        keep_first(everything, "study_key", "record_id").write.parquet(folder)
+        row = literal_rows(spark, [(batch_id, folder)], [("upto", "bigint"), ("folder", "string")])
+        row.coalesce(1).write.mode("append").parquet(f"{root}/_compactions")
     return new, previous
 
 
