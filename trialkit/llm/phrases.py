@@ -29,14 +29,14 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP_PHRASES = 2000
 # Words of a shard; a longer document makes a longer shard.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 BITMAP_BITS = 1 << 26
 
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else _BREAK[0] if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256)
 )
-_INDEX = "lang string, n_words long, transform binary, vocabulary array<binary>"
+_INDEX = "lang string, n_words long, transform binary, hashes binary, vocabulary array<binary>"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,11 +61,13 @@ class _Shard:
             rank = np.unique(rank * len(words) + np.roll(rank, -step), return_inverse=True)[1]
             width += step
         transform = words[np.argsort(rank, kind="stable") - 1].astype(np.int32)
-        return lang, int(np.count_nonzero(words)), transform.tobytes(), list(self.ids)
+        seed = crc32(lang.encode())
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.ids), np.uint64, len(self.ids))
+        return lang, int(np.count_nonzero(words)), transform.tobytes(), hashes.tobytes(), list(self.ids)
 
 
 def _build(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("transform", pa.binary()), ("vocabulary", pa.list_(pa.binary()))])
+    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("transform", pa.binary()), ("hashes", pa.binary()), ("vocabulary", pa.list_(pa.binary()))])
 
     def build(batches):
         shards: dict[str, _Shard] = {}
@@ -86,7 +88,7 @@ def _build(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def phrase_index(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """Shards (lang, n_words, transform, vocabulary) over whole texts.
+    """Shards (lang, n_words, transform, hashes, vocabulary) over whole texts.
 
     A-Z are lower-cased; words end at spaces and tabs, and phrases also at line ends and
     ``.,;:!?``.  A null lang counts as ``und``; null and empty texts have no words.
@@ -98,13 +100,12 @@ def phrase_index(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
 class _Rows:
     """The sorted rows of a shard: for each, the key of the phrase of any length that it begins with."""
 
-    def __init__(self, lang: str, transform: bytes, vocabulary: list[bytes]) -> None:
-        last = np.frombuffer(transform, np.int32)
-        self.first = np.repeat(np.arange(len(vocabulary)), np.bincount(last, minlength=len(vocabulary)))
+    def __init__(self, transform: bytes, hashes: bytes) -> None:
+        last, hashes = np.frombuffer(transform, np.int32), np.frombuffer(hashes, np.uint64)
+        self.first = np.repeat(np.arange(len(hashes)), np.bincount(last, minlength=len(hashes)))
         # The row that begins one word later: the n-th row with a first word is the n-th that the word precedes.
         self.next = np.argsort(last, kind="stable")
-        seed = crc32(lang.encode())
-        self.words = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in vocabulary), np.uint64, len(vocabulary))[self.first]
+        self.words = hashes[self.first]
         self.keys, self.inside = [self.words], [self.first > 0]
 
     def of_length(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,8 +136,8 @@ def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _count(n: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counted(batches):
         for batch in batches:
-            for lang, transform, vocabulary in zip(*(c.to_pylist() for c in batch.columns)):
-                rows = _Rows(lang, transform, vocabulary)
+            for transform, hashes in zip(*batch.columns):
+                rows = _Rows(transform.as_py(), hashes.as_py())
                 starts, sizes = rows.phrases(n, frequent and frequent.value)
                 keys = rows.of_length(n)[0][starts].view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes.astype(np.int64))], ["key", "found"])
@@ -147,18 +148,18 @@ def _count(n: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def _spell(max_words: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def spelled(batches):
         for batch in batches:
-            for lang, transform, vocabulary in zip(*(c.to_pylist() for c in batch.columns)):
-                rows = _Rows(lang, transform, vocabulary)
+            for transform, hashes, lang, vocabulary in zip(*batch.columns):
+                rows, lang, vocabulary = _Rows(transform.as_py(), hashes.as_py()), lang.as_py(), vocabulary.as_py()
                 for n in range(2, max_words + 1):
                     starts, _ = rows.phrases(n, frequent.value)
                     keys = rows.of_length(n)[0]
-                    at = starts[_held(frequent.value, keys[starts])]
-                    key, words, firsts, rests = keys[at].view(np.int64), [], [], []
+                    starts = starts[_held(frequent.value, keys[starts])]
+                    key, at, words, firsts, rests = keys[starts].view(np.int64), starts, [], [], []
                     for k in range(1, n + 1):
                         words.append([vocabulary[i] for i in rows.first[at].tolist()])
                         if k < n:
-                            firsts.append(rows.of_length(k)[0][starts[_held(frequent.value, keys[starts])]].view(np.int64))
                             at = rows.next[at]
+                            firsts.append(rows.of_length(k)[0][starts].view(np.int64))
                             rests.append(rows.of_length(n - k)[0][at].view(np.int64))
                     text = [b" ".join(w).decode() for w in zip(*words)]
                     offsets = pa.array(np.arange(len(key) + 1, dtype=np.int32) * (n - 1))
@@ -174,18 +175,18 @@ def frequent_phrases(index: DataFrame, max_words: int = MAX_WORDS, min_count: in
 
     ``firsts[k]`` and ``rests[k]`` are the keys of the two parts when the phrase is cut after its first k + 1 words.
     """
-    spark, shards = index.sparkSession, index.select("lang", "transform", "vocabulary")
+    spark, shards = index.sparkSession, index.select("transform", "hashes")
     bitmap, shared, counts = np.zeros(BITMAP_BITS // 64, np.uint64), None, None
     for n in range(1, max_words + 1):
         found = shards.mapInArrow(_count(n, shared), "key long, found long").groupBy("key").agg(F.sum("found").alias("found"))
         found = stored(found.where(F.col("found") >= min_count))
         counts = found if counts is None else counts.unionByName(found)
         place = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
-        bits = found.select(F.shiftright(place, 6).alias("slot"), F.expr(f"shiftleft(1L, cast(key & 63L as int))").alias("bit"))
+        bits = found.select(F.shiftright(place, 6).alias("slot"), F.expr("shiftleft(1L, cast(key & 63L as int))").alias("bit"))
         filled = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas()
         bitmap[filled["slot"].to_numpy(np.int64)] |= filled["bits"].to_numpy(np.int64).view(np.uint64)
         shared = spark.sparkContext.broadcast(bitmap.copy())
-    spelled = shards.mapInArrow(_spell(max_words, shared), "lang string, key long, phrase string, firsts array<long>, rests array<long>")
+    spelled = index.select("transform", "hashes", "lang", "vocabulary").mapInArrow(_spell(max_words, shared), "lang string, key long, phrase string, firsts array<long>, rests array<long>")
     return counts, stored(spelled.dropDuplicates(["key"]))
 
 
