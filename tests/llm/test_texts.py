@@ -1,11 +1,14 @@
 """Chat windows, token totals, web pages, languages and toxicity.  All texts are made up for the test."""
 
+import base64
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from trialkit.llm import chat_windows, language_id, page_wrappers, token_rollup, toxicity
@@ -46,6 +49,28 @@ def test_rollup_follows_changes_and_ignores_repeated_batches(spark, tmp_path):
         token_rollup.commit_batch(token_rollup.signed_totals(spark.createDataFrame(batches[name], kinds), path), table, name)
     got = {r["source"]: (r["documents"], r["tokens"], r["chars"]) for r in token_rollup.read_rollup(spark, table).collect()}
     assert got == {"s": (2, 5, 22), None: (1, 0, 0)}
+    # Totals that a stopped task left behind don't count.
+    os.rename(f"{table}/commits", f"{tmp_path}/commits")
+    token_rollup.commit_batch(token_rollup.signed_totals(spark.createDataFrame(batches["first"][:1], kinds), path), table, "first")
+    os.rename(f"{table}/commits", f"{tmp_path}/lost")
+    os.rename(f"{tmp_path}/commits", f"{table}/commits")
+    assert {r["source"]: r["tokens"] for r in token_rollup.read_rollup(spark, table).collect()} == {"s": 5, None: 0}
+
+
+def test_tokens_around_very_long_white_space(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_rollup.TOKENIZER_FILE)
+    with open(path, "rb") as file:
+        ranks = file.read()
+    long = spark.createDataFrame([("a" + " " * 1_000_000 + "b",), (" \n" * 500_000,)], "text string")
+    assert [r[0] for r in long.select(token_rollup.token_count(long.text, ranks)).collect()] == [1_000_001, 1_000_000]
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    encoding = tiktoken.Encoding("t", pat_str=token_rollup.SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+    monkeypatch.setattr(token_rollup, "LONG_SPACE", re.compile(token_rollup.LONG_SPACE.pattern.replace("1000", "2")))
+    rng = random.Random(2)
+    for _ in range(300):
+        text = "".join(rng.choices([" ", "\n", "\t", "\u00a0", "word", "it's", "7", "!"], k=rng.randint(0, 12)))
+        assert token_rollup.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
 
 
 PAGE = """<html><head><title>t</title></head><body class="has-sidebar"><nav><a>Home</a></nav><div class="cookie-notice">Accept</div>
@@ -67,25 +92,27 @@ def test_main_text_with_and_without_an_article(spark):
 
 
 def test_only_texts_of_several_pages_are_template(spark):
-    story = "<div class='top'><p>Daily paper</p><p>Since 1900</p></div><h1>Title {i}</h1>{more}<div class='story'><p>Story {i}</p><p>End {i}</p></div>"
+    story = "<div class='top'><p>Daily paper</p><p>Since 1900</p></div><h1>Title {i}</h1>{more}<div class='story'><p>Story {i} goes on for a long time</p><p>End {i}</p></div>"
     one = PAGE.format(body=story.format(i=0, more=""))
     rows = [(i, "https://one.example/x", one) for i in range(4)]
     rows += [(10 + i, "https://many.example/x", PAGE.format(body=story.format(i=i, more="<h2>Only here</h2>" * (i == 2)))) for i in range(4)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     got = {r["page_id"]: r["text"] for r in page_wrappers.extract_main_text(pages).collect()}
-    assert {got[i] for i in range(4)} == {"Daily paper Since 1900 Title 0 Story 0 End 0"}
-    assert [got[10 + i] for i in range(4)] == [f"Title {i} {'Only here ' * (i == 2)}Story {i} End {i}" for i in range(4)]
+    assert {got[i] for i in range(4)} == {"Daily paper Since 1900 Title 0 Story 0 goes on for a long time End 0"}
+    assert [got[10 + i] for i in range(4)] == [f"Title {i} {'Only here ' * (i == 2)}Story {i} goes on for a long time End {i}" for i in range(4)]
 
 
-def test_template_texts_inside_articles_go(spark):
-    article = "<article><h1>Title {i}</h1><p>Story {i}</p><p>End {i}</p><div class='pitch'><p>Write to us</p><p>We answer</p></div></article>"
-    rows = [(i, "https://a.example/x", PAGE.format(body=article.format(i=i))) for i in range(4)]
-    same = "<p>{i} readers</p><main><h1>Notice</h1><p>Closed today</p></main>"
-    rows += [(10 + i, "https://b.example/x", PAGE.format(body=same.format(i=i))) for i in range(4)]
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<p>Daily paper</p><p>Since 1900</p><div><div>{}</div></div>"])
+def test_articles_keep_text_that_other_pages_share(spark, around):
+    """Headings that all pages have, and near copies that differ in one paragraph."""
+    body = "<h1>Title {i}</h1><p>The story of day {i} as it was told</p><h2>Background</h2><p>What came before day {i}</p>"
+    copy = "<h1>Closed</h1><p>We are closed today.</p><p>Asked for by {i} readers</p><p>Come again.</p>"
+    rows = [(i, "https://a.example/x", PAGE.format(body=around.format(body.format(i=i)))) for i in range(4)]
+    rows += [(10 + i, "https://b.example/x", PAGE.format(body=around.format(copy.format(i=i)))) for i in range(4)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     got = {r["page_id"]: r["text"] for r in page_wrappers.extract_main_text(pages).collect()}
-    assert [got[i] for i in range(4)] == [f"Title {i} Story {i} End {i}" for i in range(4)]
-    assert [got[10 + i] for i in range(4)] == ["Notice Closed today"] * 4
+    assert [got[i] for i in range(4)] == [f"Title {i} The story of day {i} as it was told Background What came before day {i}" for i in range(4)]
+    assert [got[10 + i] for i in range(4)] == [f"Closed We are closed today. Asked for by {i} readers Come again." for i in range(4)]
 
 
 def test_a_head_without_end_tag_hides_no_text():

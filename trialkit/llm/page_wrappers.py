@@ -4,9 +4,9 @@ A page is a stream of text blocks, each named by the elements around it.  Runs o
 equal names, and of equal groups of names, fold into repeated groups.  Pages of one
 host are aligned one after the other: a block that only some have becomes optional,
 and text that differs becomes a slot.  What is left, a regular expression without
-alternatives, is the host's wrapper.  Its fixed texts belong to the template; a page's
-main text is what stands in the slots, less the parts that tags and class names show
-to be something else.
+alternatives, is the host's wrapper.  The element that holds most of the text in its
+slots is the article of a page that marks none.  An article keeps all its text, also
+what other pages share, less the parts that tags and class names show to be something else.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 import pandas as pd
@@ -41,6 +42,8 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that can hold a whole article.
+CONTAINERS = frozenset("html body main article section div center table tbody tr td".split())
 # Tags that name no block; pages may leave out the end of their head.
 UNNAMED = VOID | {"head"}
 # Elements, and words in class, id or role, of parts that are not the article.
@@ -65,6 +68,8 @@ class Block(NamedTuple):
     text: str
     in_article: bool
     other_part: bool
+    # Numbers of the containers around it, from the outside in.
+    inside: tuple[int, ...] = ()
 
 
 class Item(NamedTuple):
@@ -82,15 +87,16 @@ class Item(NamedTuple):
 def page_blocks(html: str | None) -> list[Block]:
     """Text blocks of a page in order, white space collapsed and character references decoded."""
     blocks: list[Block] = []
-    # Open elements: tag, name, inside an article, inside another part.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements: tag, name, inside an article, inside another part, containers.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
     held: list[str] = []
+    numbers = count()
 
     def end_block():
         text = " ".join("".join(held).split())
         held.clear()
         if text:
-            blocks.append(Block(stack[-1][1], text, stack[-1][2], stack[-1][3]))
+            blocks.append(Block(stack[-1][1], text, *stack[-1][2:]))
 
     for match in TOKEN.finditer(html or ""):
         raw, tag = match[5], match[3]
@@ -113,7 +119,7 @@ def page_blocks(html: str | None) -> list[Block]:
             attributes = match[4]
             names = " ".join("".join(found) for found in NAMES.findall(attributes))
             words = {w.lower() for w in WORDS.findall(names)}
-            _, above, article, other = stack[-1]
+            _, above, article, other, inside = stack[-1]
             if tag in ("html", "body", "main"):
                 own = False
             elif tag == "article":
@@ -121,7 +127,8 @@ def page_blocks(html: str | None) -> list[Block]:
             else:
                 own = tag in OTHER_PARTS or bool(words & OTHER_WORDS) or (not article and (tag in HEADERS or bool(words & HEADERS)))
             other = other or own or bool(HIDDEN.search(attributes))
-            stack.append((tag, f"{above}/{tag}" + "".join(f".{w}" for w in sorted(words)), article or tag in ("article", "main"), other))
+            inside = (*inside, next(numbers)) if tag in CONTAINERS else inside
+            stack.append((tag, f"{above}/{tag}" + "".join(f".{w}" for w in sorted(words)), article or tag in ("article", "main"), other, inside))
     end_block()
     return blocks
 
@@ -240,19 +247,36 @@ def in_slots(blocks: list[Block], template: frozenset[int]) -> list[Block]:
     return [b for item, (_, start, end) in parts if item.text not in template for b in blocks[start:end]]
 
 
+def article_region(slots: list[Block]) -> tuple[int, ...]:
+    """The innermost container that holds two thirds of the text in slots."""
+    region: tuple[int, ...] = ()
+    total = sum(len(b.text) for b in slots)
+    while True:
+        held: dict[tuple[int, ...], int] = {}
+        for b in slots:
+            if len(b.inside) > len(region) and b.inside[: len(region)] == region:
+                inner = b.inside[: len(region) + 1]
+                held[inner] = held.get(inner, 0) + len(b.text)
+        most = max(held, key=held.get, default=region)
+        if most == region or 3 * held[most] < 2 * total:
+            return region
+        region = most
+
+
 def main_text(html: str | None, template: frozenset[int]) -> str:
-    """What stands in the slots of the host's wrapper, without other parts; on pages with an article, only the article's.
+    """The text of a page's article, without other parts.
 
-    If nothing is left, as on near copies of one page, the template's texts stay.
+    Pages without an article element keep the whole element that holds most of the
+    text in the wrapper's slots, and what stands in slots around it, such as a title.
     """
     blocks = page_blocks(html)
-    slots = in_slots(blocks, template)
-    for inside in (True, False):
-        for chosen in (slots, blocks):
-            found = [b.text for b in chosen if not b.other_part and b.in_article >= inside]
-            if found:
-                return " ".join(found)
-    return ""
+    own = [b for b in blocks if not b.other_part]
+    found = [b for b in own if b.in_article]
+    if not found:
+        slots = [b for b in in_slots(blocks, template) if not b.other_part]
+        region, fresh = article_region(slots), {id(b) for b in slots}
+        found = [b for b in own if id(b) in fresh or b.inside[: len(region)] == region]
+    return " ".join(b.text for b in found)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
 A change is a text with sign +1 (new) or -1 (gone); a revised document is one of
-each.  A batch of changes becomes additive totals, appended to a table under the
-batch's id.  A batch that is committed again appends equal totals, of which readers
-take one set, so a retry after a failure changes nothing.
+each.  A batch of changes becomes additive totals, appended to a table.  A row in the
+table's log commits them once they are complete.  A batch that is committed again adds
+equal totals, of which readers take one set, so a retry after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -24,10 +25,22 @@ from trialkit.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary splits text before it joins bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern can't look back over very long white space, all of which but the last character is one part.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
 GROUP = ("source", "lang", "tokenizer")
 TOTALS = ("documents", "tokens", "chars")
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    tokens = start = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        tokens += len(encoding.encode_ordinary(text[start : space.start()]))
+        tokens += len(encoding._encode_single_piece(text[space.start() : end]))
+        start = end
+    return tokens + len(encoding.encode_ordinary(text[start:]))
+
+
 def token_count(text: Column, ranks: bytes) -> Column:
     """Tokens of each text under a tiktoken rank file's content (about 1 MB, sent to every task)."""
 
@@ -37,7 +50,7 @@ def token_count(text: Column, ranks: bytes) -> Column:
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
         for texts in parts:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([count_tokens(encoding, t) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 
@@ -64,16 +77,18 @@ def signed_totals(changes: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def commit_batch(totals: DataFrame, table: str, batch_id: str) -> None:
-    """Append a batch's totals to the Parquet folder ``table``; committing it again has no effect on reads."""
+    """Add a batch's totals to the folder ``table``; committing it again has no effect on reads."""
     attempt = uuid4().hex
-    totals.select(F.lit(batch_id).alias("batch"), F.lit(attempt).alias("attempt"), *GROUP, *TOTALS).write.mode("append").parquet(table)
+    totals.select(*GROUP, *TOTALS).write.parquet(f"{table}/totals/attempt={attempt}")
+    row = totals.sparkSession.range(1).select(F.lit(batch_id).alias("batch"), F.lit(attempt).alias("attempt"))
+    row.write.mode("append").parquet(f"{table}/commits")
 
 
 def read_rollup(spark: SparkSession, table: str) -> DataFrame:
     """Current totals over all committed batches, without groups that are empty by now."""
-    log = spark.read.parquet(table)
-    chosen = log.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    sums = log.join(chosen, ["batch", "attempt"], "left_semi").groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in TOTALS])
+    chosen = spark.read.parquet(f"{table}/commits").groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    log = spark.read.parquet(f"{table}/totals")
+    sums = log.join(chosen, "attempt", "left_semi").groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in TOTALS])
     return sums.where(" OR ".join(f"{c} <> 0" for c in TOTALS))
 
 
