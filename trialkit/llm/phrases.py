@@ -178,8 +178,9 @@ def frequent_phrases(index: DataFrame, max_words: int = MAX_WORDS, min_count: in
     spark, shards = index.sparkSession, index.select("transform", "hashes")
     bitmap, shared, counts = np.zeros(BITMAP_BITS // 64, np.uint64), None, None
     for n in range(1, max_words + 1):
-        found = shards.mapInArrow(_count(n, shared), "key long, found long").groupBy("key").agg(F.sum("found").alias("found"))
-        found = stored(found.where(F.col("found") >= min_count))
+        # A shard gives each phrase once, so there is little to add up before the shuffle.
+        found = shards.mapInArrow(_count(n, shared), "key long, found long").repartition("key")
+        found = stored(found.groupBy("key").agg(F.sum("found").alias("found")).where(F.col("found") >= min_count))
         counts = found if counts is None else counts.unionByName(found)
         place = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
         bits = found.select(F.shiftright(place, 6).alias("slot"), F.expr("shiftleft(1L, cast(key & 63L as int))").alias("bit"))
