@@ -14,11 +14,13 @@ that from a bitmap of fixed size, which may let rare phrases through but stops n
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,13 @@ TOP_PHRASES = 2000
 # Words of a shard; a longer document makes a longer shard.
 SHARD_WORDS = 1 << 18
 BITMAP_BITS = 1 << 26
+OWNER_PLACES = 1 << 21
 
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else _BREAK[0] if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in range(256)
 )
-_INDEX = "lang string, n_words long, transform binary, hashes binary, vocabulary array<binary>"
+_INDEX = "shard long, lang string, n_words long, transform binary, hashes binary, vocabulary array<binary>"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,13 +70,15 @@ class _Shard:
 
 
 def _build(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("transform", pa.binary()), ("hashes", pa.binary()), ("vocabulary", pa.list_(pa.binary()))])
+    schema = pa.schema([("shard", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("transform", pa.binary()), ("hashes", pa.binary()), ("vocabulary", pa.list_(pa.binary()))])
 
     def build(batches):
         shards: dict[str, _Shard] = {}
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def full(lang):
-            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(shards.pop(lang).row(lang, max_words), schema)], schema=schema)
+            row = next(numbers), *shards.pop(lang).row(lang, max_words)
+            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
@@ -88,7 +93,7 @@ def _build(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def phrase_index(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """Shards (lang, n_words, transform, hashes, vocabulary) over whole texts.
+    """Shards (shard, lang, n_words, transform, hashes, vocabulary) over whole texts.
 
     A-Z are lower-cased; words end at spaces and tabs, and phrases also at line ends and
     ``.,;:!?``.  A null lang counts as ``und``; null and empty texts have no words.
@@ -136,24 +141,26 @@ def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _count(n: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def counted(batches):
         for batch in batches:
-            for transform, hashes in zip(*batch.columns):
+            for shard, transform, hashes in zip(*batch.columns):
                 rows = _Rows(transform.as_py(), hashes.as_py())
                 starts, sizes = rows.phrases(n, frequent and frequent.value)
                 keys = rows.of_length(n)[0][starts].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes.astype(np.int64))], ["key", "found"])
+                held_by = np.full(len(keys), shard.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes.astype(np.int64)), pa.array(held_by)], ["key", "found", "shard"])
 
     return counted
 
 
-def _spell(max_words: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _spell(max_words: int, frequent, owners) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def spelled(batches):
         for batch in batches:
-            for transform, hashes, lang, vocabulary in zip(*batch.columns):
+            for shard, transform, hashes, lang, vocabulary in zip(*batch.columns):
                 rows, lang, vocabulary = _Rows(transform.as_py(), hashes.as_py()), lang.as_py(), vocabulary.as_py()
                 for n in range(2, max_words + 1):
                     starts, _ = rows.phrases(n, frequent.value)
                     keys = rows.of_length(n)[0]
-                    starts = starts[_held(frequent.value, keys[starts])]
+                    place = (keys[starts] & np.uint64(OWNER_PLACES - 1)).astype(np.int64)
+                    starts = starts[_held(frequent.value, keys[starts]) & (owners.value[place] >= shard.as_py())]
                     key, at, words, firsts, rests = keys[starts].view(np.int64), starts, [], [], []
                     for k in range(1, n + 1):
                         words.append([vocabulary[i] for i in rows.first[at].tolist()])
@@ -175,19 +182,27 @@ def frequent_phrases(index: DataFrame, max_words: int = MAX_WORDS, min_count: in
 
     ``firsts[k]`` and ``rests[k]`` are the keys of the two parts when the phrase is cut after its first k + 1 words.
     """
-    spark, shards = index.sparkSession, index.select("transform", "hashes")
+    spark, shards = index.sparkSession, index.select("shard", "transform", "hashes")
     bitmap, shared, counts = np.zeros(BITMAP_BITS // 64, np.uint64), None, None
+    # The first shard with a phrase spells it.  Where phrases share a place in this table, shards up to the last of them do.
+    owners = np.full(OWNER_PLACES, -1)
     for n in range(1, max_words + 1):
         # A shard gives each phrase once, so there is little to add up before the shuffle.
-        found = shards.mapInArrow(_count(n, shared), "key long, found long").repartition("key")
-        found = stored(found.groupBy("key").agg(F.sum("found").alias("found")).where(F.col("found") >= min_count))
-        counts = found if counts is None else counts.unionByName(found)
+        found = shards.mapInArrow(_count(n, shared), "key long, found long, shard long").repartition("key")
+        found = found.groupBy("key").agg(F.sum("found").alias("found"), F.min("shard").alias("shard"))
+        found = stored(found.where(F.col("found") >= min_count))
+        counts = found.drop("shard") if counts is None else counts.unionByName(found.drop("shard"))
         place = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
         bits = found.select(F.shiftright(place, 6).alias("slot"), F.expr("shiftleft(1L, cast(key & 63L as int))").alias("bit"))
         filled = bits.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toPandas()
         bitmap[filled["slot"].to_numpy(np.int64)] |= filled["bits"].to_numpy(np.int64).view(np.uint64)
         shared = spark.sparkContext.broadcast(bitmap.copy())
-    spelled = index.select("transform", "hashes", "lang", "vocabulary").mapInArrow(_spell(max_words, shared), "lang string, key long, phrase string, firsts array<long>, rests array<long>")
+        if n > 1:
+            place = F.col("key").bitwiseAND(F.lit(OWNER_PLACES - 1)).alias("place")
+            first = found.groupBy(place).agg(F.max("shard").alias("shard")).toPandas()
+            places = first["place"].to_numpy(np.int64)
+            owners[places] = np.maximum(owners[places], first["shard"].to_numpy(np.int64))
+    spelled = index.select("shard", "transform", "hashes", "lang", "vocabulary").mapInArrow(_spell(max_words, shared, spark.sparkContext.broadcast(owners)), "lang string, key long, phrase string, firsts array<long>, rests array<long>")
     return counts, stored(spelled.dropDuplicates(["key"]))
 
 
