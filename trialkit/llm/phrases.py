@@ -32,6 +32,8 @@ MIN_COUNT = 100
 TOP_PHRASES = 2000
 # Words of a shard; a longer document makes a longer shard.
 SHARD_WORDS = 1 << 18
+# Phrases of several shards that a task adds up before the shuffle.
+ADDED_AT_ONCE = 1 << 20
 BITMAP_BITS = 1 << 26
 OWNER_PLACES = 1 << 21
 
@@ -139,14 +141,29 @@ def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _count(n: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def added_up(parts):
+        keys, found, shards = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(keys)
+        keys = keys[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sums = keys[starts], np.add.reduceat(found[order], starts), np.minimum.reduceat(shards[order], starts)
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in sums], ["key", "found", "shard"])
+
     def counted(batches):
+        parts, size = [], 0
         for batch in batches:
             for shard, transform, hashes in zip(*batch.columns):
                 rows = _Rows(transform.as_py(), hashes.as_py())
                 starts, sizes = rows.phrases(n, frequent and frequent.value)
-                keys = rows.of_length(n)[0][starts].view(np.int64)
-                held_by = np.full(len(keys), shard.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes.astype(np.int64)), pa.array(held_by)], ["key", "found", "shard"])
+                if not len(starts):
+                    continue
+                parts.append((rows.of_length(n)[0][starts].view(np.int64), sizes, np.full(len(starts), shard.as_py())))
+                size += len(starts)
+                if size >= ADDED_AT_ONCE:
+                    yield added_up(parts)
+                    parts, size = [], 0
+        if parts:
+            yield added_up(parts)
 
     return counted
 
@@ -187,7 +204,7 @@ def frequent_phrases(index: DataFrame, max_words: int = MAX_WORDS, min_count: in
     # The first shard with a phrase spells it.  Where phrases share a place in this table, shards up to the last of them do.
     owners = np.full(OWNER_PLACES, -1)
     for n in range(1, max_words + 1):
-        # A shard gives each phrase once, so there is little to add up before the shuffle.
+        # The tasks have added up their shards, so Spark adds up only after the shuffle.
         found = shards.mapInArrow(_count(n, shared), "key long, found long, shard long").repartition("key")
         found = found.groupBy("key").agg(F.sum("found").alias("found"), F.min("shard").alias("shard"))
         found = stored(found.where(F.col("found") >= min_count))
