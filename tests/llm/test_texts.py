@@ -4,7 +4,7 @@ import base64
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -147,12 +147,42 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in nothing.predict(docs).collect()} == {"und"}
 
 
-def test_character_probabilities_add_up():
-    runs, counts = np.unique(language_id.packed_runs("abra cadabra abba"), return_counts=True)
-    model = language_id.LanguageModel(runs, counts)
+def plain_kneser_ney(text):
+    """Probability of the last letter of a run given those before it, straight from the definition."""
+    padded = "   " + text
+    levels = {4: Counter(padded[i : i + 4] for i in range(len(text)))}
+    for n in (3, 2, 1):
+        levels[n] = Counter(run[1:] for run in levels[n + 1])
+
+    def probability(run):
+        if not run:
+            return 1 / (1 << 16)
+        counts = levels[len(run)]
+        often = Counter(counts.values())
+        discount = often[1] / (often[1] + 2 * often[2]) if often[1] and often[2] else 0.5
+        alike = [n for other, n in counts.items() if other[:-1] == run[:-1]]
+        shorter = probability(run[1:])
+        return (max(counts[run] - discount, 0) + discount * len(alike) * shorter) / sum(alike) if alike else shorter
+
+    return probability
+
+
+@pytest.mark.parametrize("rarest", [0, 0.1])
+def test_character_models(spark, monkeypatch, rarest):
+    """Equal to the definition; and probabilities still add up to one without the rare runs."""
+    text = "abra cadabra abba barbara"
+    monkeypatch.setattr(language_id, "RAREST_SHARE", rarest)
+    docs = spark.createDataFrame([(text, "a", 1.0), ("zyx zzy", "z", 2.0)], "text string, lang string, score double")
+    identifier = language_id.LanguageIdentifier.fit(docs)
+    model = identifier.models[0]
+    if not rarest:
+        plain = plain_kneser_ney(text)
+        for run in ["abra", " cad", "bbab", "rabz", "qqqq", "zara", "   a"]:
+            packed = np.array([sum(ord(c) << 16 * k for k, c in enumerate(reversed(run)))], np.uint64)
+            assert np.exp(model.log_probability(packed))[0] == pytest.approx(plain(run))
     after = np.uint64(language_id.packed_runs("abra")[-1] << np.uint64(16))
-    letters = np.arange(1 << 16, dtype=np.uint64)
-    assert np.exp(model.log_probability(after | letters)).sum() == pytest.approx(1)
+    assert np.exp(model.log_probability(after | np.arange(1 << 16, dtype=np.uint64))).sum() == pytest.approx(1)
+    assert all(r["lang_pred"] == r["lang"] and r["score"] <= 1 for r in identifier.predict(docs).collect())
 
 
 @pytest.mark.parametrize("text", ["\u0130", "\U0001d400", "\U00020000", "a"])
@@ -183,10 +213,16 @@ def test_toxicity_of_held_out_texts(spark):
             text[rng.randrange(60)] = rng.choice(insults)
         rows.append((i, " ".join(text), "en" if i % 2 else None, int(i % 5 == 0)))
     docs = spark.createDataFrame(rows + [(9000, None, None, None), (9001, "", None, None)], "doc_id long, text string, lang string, toxic int")
-    model = toxicity.train_toxicity(docs.select("doc_id", "text", "lang"), docs.where("doc_id < 600").select("doc_id", "toxic"))
+    model = toxicity.train_toxicity(docs, docs.where("doc_id < 600"))
     scored = toxicity.score_toxicity(docs, model)
     assert scored.where(F.col("score").isNull() | ~F.col("score").between(0, 1)).count() == 0
     tested = scored.where("doc_id BETWEEN 600 AND 899")
     assert tested.where("predicted = toxic").count() >= 0.95 * tested.count()
     unlabelled = toxicity.train_toxicity(docs.select("doc_id", "text", "lang"), docs.limit(0).select("doc_id", "toxic"))
     assert toxicity.score_toxicity(docs, unlabelled).agg(F.max("predicted")).first()[0] == 0
+
+
+def test_thresholds_suit_the_mix_of_all_labelled_texts():
+    logits, toxic = np.array([3.0, 2.0, 1.0, 0.0]), np.array([1, 0, 1, 0])
+    assert toxicity.ToxicityModel._best_threshold(logits, toxic, np.ones(4)) == 0.5
+    assert toxicity.ToxicityModel._best_threshold(logits, toxic, np.where(toxic, 1, 10)) == 2.5

@@ -8,17 +8,19 @@ needs the fewest nats a character.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialkit.llm.storage import stored
 from trialkit.sources.tables import read_table
 
 ORDER = 4
-# Runs rarer than this share of a language's text are left to the shorter runs; it bounds a model at 2 million runs.
+# Runs rarer than this share of a language's text are left to the shorter runs; it bounds a model at 2 million runs of each length.
 RAREST_SHARE = 1 / 2_000_000
 # Share of a language's training texts that may lie above its limit.
 REJECTED_SHARE = 0.005
@@ -55,31 +57,30 @@ def packed_runs(text: str | None) -> np.ndarray:
 
 
 class LanguageModel:
-    """Interpolated Kneser-Ney estimates from counts of four-character runs."""
-
-    def __init__(self, runs: np.ndarray, counts: np.ndarray):
-        order = np.argsort(runs)
-        keys, counts = runs[order], counts[order].astype(np.float64)
-        levels = [(keys, counts)]
-        for n in range(ORDER - 1, 0, -1):
-            keys, counts = np.unique(keys & np.uint64((1 << 16 * n) - 1), return_counts=True)
-            levels.append((keys, counts.astype(np.float64)))
+    """Interpolated Kneser-Ney estimates in sorted arrays of runs, one array for each length."""
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, float]]):
+        """``levels``, single characters first: runs, their counts, the counts of all runs that begin like them, and the discount.
+
+        Runs may be missing: what they and the discounts leave is shared out by the shorter runs.
+        """
         self.keys, self.logs, self.contexts, self.weights = [], [], [], []
-        for n, (keys, counts) in enumerate(reversed(levels), start=1):
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
+        for n, (keys, counts, totals, discount) in enumerate(levels, start=1):
+            if not len(keys):
+                break
+            order = np.argsort(keys)
+            keys, counts, totals = keys[order], counts[order].astype(np.float64), totals[order]
             contexts, starts, sizes = np.unique(keys >> np.uint64(16), return_index=True, return_counts=True)
-            sums = np.add.reduceat(counts, starts)
-            weights = discount * sizes / sums
-            at = np.repeat(np.arange(len(contexts)), sizes)
+            weights = (totals[starts] - np.add.reduceat(counts, starts) + discount * sizes) / totals[starts]
             lower = np.exp(self.log_probability(keys, n - 1))
-            self.logs.append(np.log((counts - discount) / sums[at] + weights[at] * lower))
+            self.logs.append(np.log((counts - discount) / totals + np.repeat(weights, sizes) * lower))
             self.keys.append(keys)
             self.contexts.append(contexts)
             self.weights.append(np.log(weights))
 
-    def log_probability(self, runs: np.ndarray, n: int = ORDER) -> np.ndarray:
-        """Log-probability of the last character of each run given the ``n`` - 1 before it."""
+    def log_probability(self, runs: np.ndarray, n: int | None = None) -> np.ndarray:
+        """Log-probability of the last character of each run given the ``n`` - 1 before it, or as many as the model knows."""
+        n = len(self.keys) if n is None else n
         if n == 0:
             return np.full(len(runs), -np.log(1 << 16))
         runs = runs & np.uint64((1 << 16 * n) - 1)
@@ -158,6 +159,25 @@ def count_runs(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counts, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
+def count_levels(texts: DataFrame) -> DataFrame:
+    """Runs of one to four characters in each language's texts (text, lang), by ``length``.
+
+    ``seen`` is how often a run occurs.  ``count`` is the same for the longest runs; for others it is
+    the number of different characters before them.  ``total`` adds up ``count`` over all runs that
+    differ only in the last character.
+    """
+    level = stored(count_runs(texts).select("lang", "run", F.col("n").alias("count"), F.col("n").alias("seen")))
+    levels = []
+    for length in range(ORDER, 0, -1):
+        if length < ORDER:
+            ending = F.col("run").bitwiseAND(F.lit((1 << 16 * length) - 1)).alias("run")
+            level = level.groupBy("lang", ending).agg(F.count(F.lit(1)).alias("count"), F.sum("seen").alias("seen"))
+        # At most one row for each character.
+        alike = Window.partitionBy("lang", F.shiftrightunsigned("run", 16))
+        levels.append(level.select("lang", F.lit(length).alias("length"), "run", "count", "seen", F.sum("count").over(alike).alias("total")))
+    return stored(reduce(DataFrame.unionByName, levels))
+
+
 class LanguageIdentifier:
     def __init__(self, languages: list[str], models: list[LanguageModel], limits: np.ndarray):
         self.languages, self.models, self.limits = languages, models, limits
@@ -166,15 +186,23 @@ class LanguageIdentifier:
     def fit(cls, texts: DataFrame) -> LanguageIdentifier:
         """Learn from ``texts`` (text, lang); rows without a language teach nothing."""
         texts = texts.where(F.col("lang").isNotNull()).select("text", "lang")
-        counts = count_runs(texts).persist()
-        totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-        runs = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= RAREST_SHARE * F.col("total"))
-        table = runs.select("lang", "run", "n").toArrow()
-        counts.unpersist()
-        names = np.array(table.column("lang").to_pylist(), object)
-        keys, n = table.column("run").to_numpy().view(np.uint64), table.column("n").to_numpy()
-        languages = sorted(set(names))
-        models = [LanguageModel(keys[names == lang], n[names == lang]) for lang in languages]
+        runs = count_levels(texts)
+        # Discounts and totals come from all runs, so leaving out rare ones changes no other estimate.
+        often = [F.count_if(F.col("count") == n).alias(name) for n, name in ((1, "once"), (2, "twice"))]
+        discounts = {
+            (r["lang"], r["length"]): r["once"] / (r["once"] + 2 * r["twice"]) if r["once"] and r["twice"] else 0.5
+            for r in runs.groupBy("lang", "length").agg(*often).collect()
+        }
+        sizes = runs.where(F.col("length") == 1).groupBy("lang").agg(F.sum("seen").alias("size"))
+        common = runs.join(F.broadcast(sizes), "lang").where(F.col("seen") >= RAREST_SHARE * F.col("size"))
+        table = common.select("lang", "length", "run", "count", "total").toArrow()
+        languages, models = sorted({lang for lang, _ in discounts}), []
+        for lang in languages:
+            own, levels = table.filter(pc.equal(table["lang"], lang)), []
+            for length in range(1, ORDER + 1):
+                run, count, total = own.filter(pc.equal(own["length"], length)).select(["run", "count", "total"])
+                levels.append((run.to_numpy().view(np.uint64), count.to_numpy(), total.to_numpy(), discounts[lang, length]))
+            models.append(LanguageModel(levels))
         identifier = cls(languages, models, np.full(len(languages), np.inf))
         if languages:
             known = identifier.predict(texts).where("lang_pred = lang")
@@ -190,9 +218,11 @@ class LanguageIdentifier:
         model's nats a character (0 without letters or models); ``accepted`` is false if
         the text is stranger to its language than nearly all training texts.  Null
         texts and texts without letters, or any text if nothing was learned, are
-        ``und`` with score 0.  Every row is judged by its text alone.
+        ``und`` with score 0.  Every row is judged by its text alone.  Columns of
+        ``docs`` with the names of the new ones are replaced.
         """
-        names = [c for c in docs.columns if c != "text"]
+        names = [c for c in docs.columns if c not in ("text", "lang_pred", "score", "entropy", "accepted")]
+        docs = docs.select("text", *names)
         model = docs.sparkSession.sparkContext.broadcast((self.languages, self.models, self.limits))
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,8 @@ FILTERS = 8
 # Bounds on the labelled texts that the classifier learns from.
 TOXIC_TEXTS = 3000
 OTHER_TEXTS = 6000
+# Longer texts (in characters) are scored but not learned from.
+LONGEST_LEARNED = 50_000
 # Words in fewer learned texts than this are ignored.
 LEAST_TEXTS = 4
 # Texts of average toxicity that every word is taken to occur in besides its own.
@@ -93,8 +95,11 @@ class ToxicityModel:
         at[text[hit], column] = hit
         return np.maximum(largest + self.biases, 0), at
 
-    def fit(self, texts: list[np.ndarray], toxic: np.ndarray, languages: np.ndarray) -> ToxicityModel:
-        """Train on four fifths of the texts and set each language's threshold on the rest."""
+    def fit(self, texts: list[np.ndarray], toxic: np.ndarray, languages: np.ndarray, stands_for: np.ndarray) -> ToxicityModel:
+        """Train on four fifths of the texts and set each language's threshold on the rest.
+
+        Each text ``stands_for`` so many labelled ones: thresholds suit their mix, not that of the sample.
+        """
         random = np.random.default_rng(1)
         names, language = np.unique(languages.astype(str), return_inverse=True)
         counts = np.full((BUCKETS, len(names)), 0.1)
@@ -151,19 +156,19 @@ class ToxicityModel:
                     parameter -= LEARNING_RATE * slope / np.sqrt(square)
         if len(held):
             logits, guessed = self.logits([texts[i] for i in held])
-            overall = self._best_threshold(logits, toxic[held])
+            overall = self._best_threshold(logits, toxic[held], stands_for[held])
             for n in range(len(names)):
                 own = guessed == n
                 enough = min((toxic[held][own] == 1).sum(), (toxic[held][own] == 0).sum()) >= 10
-                self.thresholds[n] = self._best_threshold(logits[own], toxic[held][own]) if enough else overall
+                self.thresholds[n] = self._best_threshold(logits[own], toxic[held][own], stands_for[held][own]) if enough else overall
         return self
 
     @staticmethod
-    def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-        """The middle of the gap between two logits that gives the best F1 score."""
+    def _best_threshold(logits: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> float:
+        """The middle of the gap between two logits that gives the best F1 score, each text counted ``rows`` times."""
         order = np.argsort(-logits)
-        found = np.cumsum(toxic[order])
-        f1 = 2 * found / (np.arange(1, len(order) + 1) + max(toxic.sum(), 1))
+        found = np.cumsum((toxic * rows)[order])
+        f1 = 2 * found / (np.cumsum(rows[order]) + max(found[-1], 1))
         best = int(f1.argmax())
         ranked = logits[order]
         return float((ranked[best] + ranked[min(best + 1, len(ranked) - 1)]) / 2)
@@ -195,10 +200,11 @@ class ToxicityModel:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text, lang) with ``labels`` (doc_id, toxic); a bounded, repeatable sample of them.
 
-    Rows without a label, id or text teach nothing.  Without any labels the model
-    gives every text the same low score.
+    Rows without a label, id or text and very long texts teach nothing.  Without any
+    labels the model gives every text the same low score.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     drawn = [
         known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         for value, most in ((1, TOXIC_TEXTS), (0, OTHER_TEXTS))
@@ -209,7 +215,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def buckets(texts: pd.Series) -> pd.Series:
         return pd.Series(word_buckets(pa.array(texts, pa.string())))
 
-    rows = docs.where(F.col("text").isNotNull()).join(sample, "doc_id")
+    rows = docs.where(F.length("text") <= LONGEST_LEARNED).select("doc_id", "text", "lang").join(sample, "doc_id")
     table = rows.select("doc_id", buckets("text").alias("words"), "toxic", F.coalesce("lang", F.lit("")).alias("lang")).toArrow()
     table = table.sort_by("doc_id")
     texts = [words.values.to_numpy() for words in table.column("words").combine_chunks()]
@@ -219,11 +225,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         model.output[:] = 0
         model.thresholds[:] = 5
         return model
-    return model.fit(texts, toxic, np.array(table.column("lang").to_pylist()))
+    stands_for = np.where(toxic == 1, labelled[1] / toxic.sum(), labelled[0] / (1 - toxic).sum())
+    return model.fit(texts, toxic, np.array(table.column("lang").to_pylist()), stands_for)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score`` and ``predicted``; null and empty texts are scored as texts without words."""
+    """``docs`` with ``score`` and ``predicted``; null and empty texts are scored as texts without words.
+
+    Columns of ``docs`` with these two names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
