@@ -77,7 +77,7 @@ def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, roo
     folders += [r["folder"] for r in done.values() if not base or r["version"] > base["version"]]
     version = len(done)
     schedule = [r["extract_id"] for r in extracts.orderBy("received_at", "extract_id").select("extract_id").collect()]
-    pending = [extract_id for extract_id in schedule if extract_id not in done]
+    pending = [extract_id for extract_id in dict.fromkeys(schedule) if extract_id not in done]
     if pending:
         # Rows of the pending extracts by extract, so each step reads only its own.
         staged = f"{root}/incoming/{uuid4().hex}"
@@ -123,10 +123,14 @@ def merged_studies(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{state_folder(spark, root, version)}/studies").select(*STUDY_COLUMNS)
 
 
+def merge_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where the merged state of the extracts in ``tables_dir`` is kept."""
+    return f"{output_root(spark)}/incremental/{hashlib.md5(tables_dir.encode('utf-8')).hexdigest()[:12]}"
+
+
 def incremental_extract_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all extracts that are not merged yet, one at a time; return the current studies."""
-    tag = hashlib.md5(tables_dir.encode("utf-8")).hexdigest()[:12]
-    root = f"{output_root(spark)}/incremental/{tag}"
+    root = merge_root(spark, tables_dir)
     version = apply_extracts(
         spark, read_table(spark, tables_dir, "trial_records"), read_table(spark, tables_dir, "extracts"), root
     )
