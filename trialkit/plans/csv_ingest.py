@@ -66,8 +66,8 @@ def csv_scan_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uploaded CSV cells with a type inferred per file and column."""
-    return infer_cell_types(csv_cells(csv_records(read_table(spark, tables_dir, "csv_files"))))
+    """Uploaded CSV cells with a type inferred per file and column; the files are parsed once."""
+    return infer_cell_types(checkpoint(csv_cells(csv_records(read_table(spark, tables_dir, "csv_files")))))
 
 
 def csv_delivery_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
