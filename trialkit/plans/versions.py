@@ -100,7 +100,7 @@ def trial_durations(kept: DataFrame, versions: DataFrame, as_of: datetime.date =
     )
 
 
-def _clean(text: Column) -> Column:
+def clean_name(text: Column) -> Column:
     """Lower case without outer white space; null if nothing is left."""
     return F.nullif(strip_unicode(F.lower(text)), F.lit(""))
 
@@ -108,7 +108,7 @@ def _clean(text: Column) -> Column:
 def intervention_completion_rates(kept: DataFrame, versions: DataFrame) -> DataFrame:
     """Studies per intervention name and how many of them completed."""
     current = current_versions(kept, versions, ["study_key"], ["overall_status", "interventions"])
-    names = F.array_distinct(F.array_compact(F.transform("interventions", lambda x: _clean(x["name"]))))
+    names = F.array_distinct(F.array_compact(F.transform("interventions", lambda x: clean_name(x["name"]))))
     listed = current.select(version_status(), F.explode(names).alias("intervention"))
     counts = listed.groupBy("intervention").agg(
         F.count(F.lit(1)).alias("number_of_studies"), F.count_if(F.col("overall_status") == COMPLETED).alias("completed")
@@ -123,7 +123,7 @@ def trials_by_country(kept: DataFrame, versions: DataFrame) -> DataFrame:
     study, so one pass gives both studies and cities without distinct counts.
     """
     current = current_versions(kept, versions, ["study_key"], ["overall_status", "locations"])
-    place = F.transform("locations", lambda x: F.struct(_clean(x["country"]).alias("country"), _clean(x["city"]).alias("city")))
+    place = F.transform("locations", lambda x: F.struct(clean_name(x["country"]).alias("country"), clean_name(x["city"]).alias("city")))
     sites = current.select(version_status(), F.array_sort(F.array_distinct(F.filter(place, lambda x: x["country"].isNotNull()))).alias("sites"))
     placed = sites.where(F.size("sites") > 0)
     total = placed.select(F.count(F.lit(1))).scalar()
