@@ -33,7 +33,9 @@ TOP_PHRASES = 2000
 # Words of a shard; a longer document makes a longer shard.
 SHARD_WORDS = 1 << 18
 # Phrases of several shards that a task adds up before the shuffle.
-ADDED_AT_ONCE = 1 << 20
+ADDED_AT_ONCE = 1 << 19
+# Rows of a batch that a task hands back to Spark, which holds each batch whole.
+ROWS_SENT = 1 << 16
 BITMAP_BITS = 1 << 26
 OWNER_PLACES = 1 << 21
 
@@ -143,27 +145,29 @@ def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _count(n: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def added_up(parts):
         keys, found, shards = (np.concatenate(column) for column in zip(*parts))
+        parts.clear()
         order = np.argsort(keys)
         keys = keys[order]
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         sums = keys[starts], np.add.reduceat(found[order], starts), np.minimum.reduceat(shards[order], starts)
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in sums], ["key", "found", "shard"])
+        return pa.table([pa.array(column) for column in sums], ["key", "found", "shard"]).to_batches(ROWS_SENT)
+
+    def phrases_of(shard, transform, hashes):
+        rows = _Rows(transform.as_py(), hashes.as_py())
+        starts, sizes = rows.phrases(n, frequent and frequent.value)
+        return rows.of_length(n)[0][starts].view(np.int64), sizes, np.full(len(starts), shard.as_py())
 
     def counted(batches):
         parts, size = [], 0
         for batch in batches:
-            for shard, transform, hashes in zip(*batch.columns):
-                rows = _Rows(transform.as_py(), hashes.as_py())
-                starts, sizes = rows.phrases(n, frequent and frequent.value)
-                if not len(starts):
-                    continue
-                parts.append((rows.of_length(n)[0][starts].view(np.int64), sizes, np.full(len(starts), shard.as_py())))
-                size += len(starts)
+            for row in zip(*batch.columns):
+                parts.append(phrases_of(*row))
+                size += len(parts[-1][0])
                 if size >= ADDED_AT_ONCE:
-                    yield added_up(parts)
-                    parts, size = [], 0
-        if parts:
-            yield added_up(parts)
+                    yield from added_up(parts)
+                    size = 0
+        if size:
+            yield from added_up(parts)
 
     return counted
 
