@@ -33,7 +33,7 @@ TOP_PHRASES = 2000
 # Words of a shard; a longer document makes a longer shard.
 SHARD_WORDS = 1 << 18
 # Phrases of several shards that a task adds up before the shuffle.
-ADDED_AT_ONCE = 1 << 19
+ADDED_AT_ONCE = 1 << 20
 # Rows of a batch that a task hands back to Spark, which holds each batch whole.
 ROWS_SENT = 1 << 16
 BITMAP_BITS = 1 << 26
@@ -143,31 +143,33 @@ def _held(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _count(n: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def added_up(parts):
-        keys, found, shards = (np.concatenate(column) for column in zip(*parts))
+    def added_up(parts, last):
+        keys, found = (np.concatenate(column) for column in zip(*parts))
         parts.clear()
         order = np.argsort(keys)
         keys = keys[order]
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        sums = keys[starts], np.add.reduceat(found[order], starts), np.minimum.reduceat(shards[order], starts)
+        sums = keys[starts], np.add.reduceat(found[order], starts), np.full(len(starts), last)
         return pa.table([pa.array(column) for column in sums], ["key", "found", "shard"]).to_batches(ROWS_SENT)
 
-    def phrases_of(shard, transform, hashes):
+    def phrases_of(transform, hashes):
         rows = _Rows(transform.as_py(), hashes.as_py())
         starts, sizes = rows.phrases(n, frequent and frequent.value)
-        return rows.of_length(n)[0][starts].view(np.int64), sizes, np.full(len(starts), shard.as_py())
+        return rows.of_length(n)[0][starts].view(np.int64), sizes
 
     def counted(batches):
-        parts, size = [], 0
+        # The last shard added up stands for all of them: one value for many rows takes little room in the shuffle.
+        parts, size, last = [], 0, -1
         for batch in batches:
-            for row in zip(*batch.columns):
+            for shard, *row in zip(*batch.columns):
                 parts.append(phrases_of(*row))
+                last = max(last, shard.as_py())
                 size += len(parts[-1][0])
                 if size >= ADDED_AT_ONCE:
-                    yield from added_up(parts)
-                    size = 0
+                    yield from added_up(parts, last)
+                    size, last = 0, -1
         if size:
-            yield from added_up(parts)
+            yield from added_up(parts, last)
 
     return counted
 
@@ -205,7 +207,7 @@ def frequent_phrases(index: DataFrame, max_words: int = MAX_WORDS, min_count: in
     """
     spark, shards = index.sparkSession, index.select("shard", "transform", "hashes")
     bitmap, shared, counts = np.zeros(BITMAP_BITS // 64, np.uint64), None, None
-    # The first shard with a phrase spells it.  Where phrases share a place in this table, shards up to the last of them do.
+    # By place, a shard up to which some shard has the phrase: the shards up to there spell it.
     owners = np.full(OWNER_PLACES, -1)
     for n in range(1, max_words + 1):
         # The tasks have added up their shards, so Spark adds up only after the shuffle.
