@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from trialkit.plans import dependencies
 from trialkit.plans.dependencies import column_dependencies
 
 COLUMNS = ["a", "b", "c", "d", "e"]
@@ -42,3 +43,24 @@ def test_an_empty_table_contradicts_nothing(spark):
     table = spark.createDataFrame([], "id long, a string, b string")
     found = {(r.kind, tuple(r.determinant), r.dependent) for r in column_dependencies(table, ["a", "b"], "id").collect()}
     assert found == {("unique", (), None), ("dependency", (), "a"), ("dependency", (), "b")}
+
+
+def made_up(spark):
+    pick = random.Random(5)
+    rows = [tuple(pick.choice(v) for v in ("uv", "xyz", "pqrst", "klmno", "ab")) for _ in range(14)]
+    return rows, spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, " + ", ".join(f"{c} string" for c in COLUMNS))
+
+
+def test_only_sets_of_the_answer_are_tested_over_all_rows(spark, monkeypatch):
+    rows, table = made_up(spark)
+    tested, real = [], dependencies._contradictions
+    monkeypatch.setattr(dependencies, "_contradictions", lambda r, n, claims: tested.extend(claims) or real(r, n, claims))
+    found = column_dependencies(table.coalesce(1), COLUMNS, "id").collect()
+    assert sorted(tested) == sorted({sum(1 << COLUMNS.index(c) for c in r.determinant) for r in found})
+
+
+def test_contradictions_that_no_task_sees_are_found(spark, monkeypatch):
+    rows, table = made_up(spark)
+    monkeypatch.setattr(dependencies, "_found_in_tasks", lambda *_: set())
+    found = column_dependencies(table, COLUMNS, "id").collect()
+    assert {(r.kind, tuple(r.determinant), r.dependent) for r in found} == every_set_tested(rows)
