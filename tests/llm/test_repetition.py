@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from trialkit.llm import minhash_groups, periodic_runs, phrases
+from trialkit.llm.storage import LARGE_ROWS
 
 SCHEMA = "doc_id long, text string, lang string, node long, runs string, key string, n string"
 ODD = [(None, None), (None, ""), (901, None), (902, ""), (903, " \n\t"), (904, "a"), (904, "a"), (905, "word " * 30_000)]
@@ -127,3 +128,28 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, shard_words):
         expected += [(lang, i + 1, p, -a, l, r, n, -s) for i, (s, a, p, l, r) in enumerate(sorted(scored)[:15])]
     assert got == sorted(expected) and len(got) == 30
     assert phrases.top_collocations(docs.limit(0)).count() == 0
+
+
+def test_tasks_get_a_few_texts_or_shards_at_once(spark, monkeypatch):
+    def bounded(make):
+        def made(*args):
+            run = make(*args)
+
+            def checked(batches):
+                def small():
+                    for batch in batches:
+                        assert batch.nbytes < 4 << 20
+                        yield batch
+
+                yield from run(small())
+
+            return checked
+
+        return made
+
+    for name in ("_build", "_count", "_spell"):
+        monkeypatch.setattr(phrases, name, bounded(getattr(phrases, name)))
+    before = [spark.conf.get(name) for name in LARGE_ROWS]
+    docs = spark.range(0, 3000, 1, 1).selectExpr("'en' AS lang", "repeat(concat('red fox ', id, ' '), 330) AS text")
+    assert phrases.top_collocations(docs).count() > 0
+    assert [spark.conf.get(name) for name in LARGE_ROWS] == before

@@ -33,7 +33,7 @@ TOP_PHRASES = 2000
 # Words of a shard; a longer document makes a longer shard.
 SHARD_WORDS = 1 << 18
 # Phrases of several shards that a task adds up before the shuffle.
-ADDED_AT_ONCE = 1 << 20
+ADDED_AT_ONCE = 1 << 21
 # Rows of a batch that a task hands back to Spark, which holds each batch whole.
 ROWS_SENT = 1 << 16
 BITMAP_BITS = 1 << 26
@@ -103,7 +103,7 @@ def phrase_index(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     ``.,;:!?``.  A null lang counts as ``und``; null and empty texts have no words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return stored(texts.mapInArrow(_build(max_words), _INDEX))
+    return stored(texts.mapInArrow(_build(max_words), _INDEX), large_rows=True, page_rows=1)
 
 
 class _Rows:
@@ -213,7 +213,7 @@ def frequent_phrases(index: DataFrame, max_words: int = MAX_WORDS, min_count: in
         # The tasks have added up their shards, so Spark adds up only after the shuffle.
         found = shards.mapInArrow(_count(n, shared), "key long, found long, shard long").repartition("key")
         found = found.groupBy("key").agg(F.sum("found").alias("found"), F.min("shard").alias("shard"))
-        found = stored(found.where(F.col("found") >= min_count))
+        found = stored(found.where(F.col("found") >= min_count), large_rows=True)
         counts = found.drop("shard") if counts is None else counts.unionByName(found.drop("shard"))
         place = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
         bits = found.select(F.shiftright(place, 6).alias("slot"), F.expr("shiftleft(1L, cast(key & 63L as int))").alias("bit"))
@@ -226,7 +226,7 @@ def frequent_phrases(index: DataFrame, max_words: int = MAX_WORDS, min_count: in
             places = first["place"].to_numpy(np.int64)
             owners[places] = np.maximum(owners[places], first["shard"].to_numpy(np.int64))
     spelled = index.select("shard", "transform", "hashes", "lang", "vocabulary").mapInArrow(_spell(max_words, shared, spark.sparkContext.broadcast(owners)), "lang string, key long, phrase string, firsts array<long>, rests array<long>")
-    return counts, stored(spelled.dropDuplicates(["key"]))
+    return counts, stored(spelled.dropDuplicates(["key"]), large_rows=True)
 
 
 def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
