@@ -1,12 +1,16 @@
-"""Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
+"""Comparing a Spark result with a DuckDB statement over the same Parquet tables, made-up exports and job counts."""
 
 from __future__ import annotations
 
 import datetime
 import math
 import os
+from uuid import uuid4
 
 import duckdb
+from pyspark.sql import functions as F
+
+from trialkit.sources.tables import RAW_TEXT_COLUMNS
 
 TABLES = ("trial_records", "extracts", "csv_files", "legacy_studies", "legacy_conditions", "legacy_links", "study_versions")
 
@@ -58,3 +62,26 @@ def assert_same_rows(df, sql: str, tables_dir: str):
         missing = [r for r in exp_n if r not in set(got_n)][:5]
         extra = [r for r in got_n if r not in set(exp_n)][:5]
         raise AssertionError(f"{len(got_n)} rows vs {len(exp_n)} expected; missing {missing}; extra {extra}")
+
+
+def made_up_records(spark, rows):
+    """Raw records made up for the test from (record_id, extract_id, title)."""
+    records = spark.createDataFrame(rows, "record_id long, extract_id long, brief_title string")
+    return records.select("*", *[F.lit(None).cast("string").alias(c) for c in RAW_TEXT_COLUMNS if c != "brief_title"])
+
+
+def made_up_exports(spark, n):
+    """Raw records and extracts made up for the test: 60 records of 7 studies in ``n`` extracts."""
+    raw = made_up_records(spark, [(i, i % n, f"t{i % 7}") for i in range(60)])
+    return raw, spark.range(n).selectExpr("id as extract_id", "timestamp_seconds(id) as received_at", "'x' as source_system")
+
+
+def jobs_run(spark, action):
+    """Number of Spark jobs that ``action`` starts."""
+    group = uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted jobs")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))

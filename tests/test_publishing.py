@@ -1,12 +1,13 @@
 """Snapshot publishing, rule enforcement, audit isolation, CSV export and incremental merge."""
 
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, tables_dir
+from helpers import assert_same_rows, jobs_run, made_up_exports, made_up_records, tables_dir
 from trialkit.plans import analytics, incremental, loading, publishing, quality
 from trialkit.sources.snapshots import latest_snapshot_id, read_snapshot
 from trialkit.sources.export import export_csv
@@ -107,6 +108,33 @@ def test_incremental_merge_goes_on_after_a_stop_while_writing_tables(spark, monk
     assert version == 2 and incremental.merged_studies(spark, root, version).count() > 0
 
 
+def test_each_extract_adds_the_records_that_win_at_its_turn(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(n, rng.randrange(12), rng.choice("abcdefgh")) for n in range(150)]
+    raw = made_up_records(spark, rows + rows[:20])
+    turns = rng.sample(range(12), 12)
+    extracts = spark.createDataFrame([(e, turns.index(e) // 2) for e in range(12)], "extract_id long, received_at long")
+    expected, kept = set(), {}
+    for e in sorted(range(12), key=lambda e: (turns.index(e) // 2, e)):
+        for title in "abcdefgh":
+            first = min((r for r, x, t in rows if (x, t) == (e, title)), default=None)
+            if first is not None and first < kept.get(title, 999):
+                kept[title] = first
+                expected.add((e, title, first))
+    for known in (extracts.where("received_at < 2"), extracts, extracts):
+        version = incremental.apply_extracts(spark, raw, known, str(tmp_path))
+    assert version == 12
+    won = spark.read.parquet(f"{tmp_path}/winners/*").select("extract_id", "brief_title", "record_id").collect()
+    assert len(won) == len(expected) and set(map(tuple, won)) == expected
+
+
+def test_merging_more_extracts_takes_no_more_jobs(spark, tmp_path):
+    def merge(n):
+        return lambda: incremental.apply_extracts(spark, *made_up_exports(spark, n), f"{tmp_path}/{n}")
+
+    assert 0 < jobs_run(spark, merge(30)) <= jobs_run(spark, merge(3)) + 5
+
+
 def test_empty_input_loads_and_analyses(spark):
     root = tempfile.mkdtemp(prefix="trialkit-registry-")
     raw = read_raw_records(spark, tables_dir("sf0.001")).limit(0)

@@ -49,10 +49,11 @@ def log_changes(spark: SparkSession, extracts: DataFrame, root: str) -> DataFram
     steps = [] if applied is None else applied.collect()
     done = [] if logged is None else logged.collect()
     last, folders = max((r["version"] for r in done), default=0), [r["folder"] for r in done]
-    new = [r["folder"] for r in steps if r["version"] > last]
+    # Extracts that were merged together share a folder.
+    merged, new = ({r["folder"] for r in steps if r["version"] > v} for v in (0, last))
     if new:
         touched = spark.read.parquet(*new).select("study_key")
-        records = spark.read.parquet(*[r["folder"] for r in steps]).join(touched, "study_key", "left_semi")
+        records = spark.read.parquet(*merged).join(touched, "study_key", "left_semi")
         changes = study_changes(records.join(applied.select("extract_id", "version"), "extract_id")).where(F.col("version") > last)
         origin = F.min(F.struct(F.col("received_at").alias("changed_at"), "source_system")).alias("origin")
         entries = changes.join(extracts.groupBy("extract_id").agg(origin), "extract_id").select("*", "origin.*")

@@ -1,15 +1,17 @@
-"""Merging registry extracts into the stored tables one extract at a time.
+"""Merging registry extracts into the stored tables in the order in which they arrived.
 
-Extracts are applied in arrival order (``received_at``, then ``extract_id``).
-The state is a log of winners: applying an extract appends only the records
-that found a study or come before its known record in source order.  The
-smallest ``record_id`` of a study's winners is its record, so a late extract
+Extracts are applied by ``received_at``, then ``extract_id``, each to the state
+that the ones before it left.  The state is a log of winners: an extract adds only
+the records that found a study or come before its known record in source order.
+The smallest ``record_id`` of a study's winners is its record, so a late extract
 with an earlier record replaces the study's columns, conditions and links, and
 applying an extract again changes nothing.
 
-Each applied extract commits one row in the applied-extracts log, after its
-winners are written.  A restart, or a later run with new extracts, reads the log
-and goes on with the extracts that are not in it.
+All extracts that wait are applied in one pass: for every study, their records are
+compared in order with the smallest record so far, so the work grows with the rows
+and not with the number of extracts.  The pass then commits one row for each of them
+in the applied-extracts log.  A restart, or a later run with new extracts, reads the
+log and goes on with the extracts that are not in it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import hashlib
 import logging
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialkit.operators.dedup import keep_first
@@ -30,6 +32,7 @@ from trialkit.plans.loading import (
     study_condition_bridge,
     study_condition_pairs,
 )
+from trialkit.sources.snapshots import write_counted
 from trialkit.sources.tables import literal_rows, null_raw_tokens, output_root, read_if_present, read_table
 
 log = logging.getLogger(__name__)
@@ -48,13 +51,27 @@ def current_winners(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 
 def new_winners(incoming: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Records of ``incoming`` for unknown studies, or earlier in source order than the known record."""
-    first = keep_first(fingerprint(incoming), "study_key", "record_id")
-    if current is None:
-        return first
-    known = current.select("study_key", F.col("record_id").alias("known_id"))
-    joined = first.join(known, "study_key", "left")
-    return joined.where(F.col("known_id").isNull() | (F.col("record_id") < F.col("known_id"))).drop("known_id")
+    """Records of ``incoming`` that an extract, by its ``version``, made the known record of their study.
+
+    These found the study or come before its record in ``current`` and in all earlier versions.
+    """
+    first = keep_first(fingerprint(incoming), ["study_key", "version"], "record_id")
+    earlier = Window.partitionBy("study_key").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.min("record_id").over(earlier)
+    if current is not None:
+        first = first.join(current.select("study_key", F.col("record_id").alias("stored_id")), "study_key", "left")
+        known = F.least(known, "stored_id")
+    return first.withColumn("known_id", known).where("known_id is null or record_id < known_id").drop("known_id", "stored_id")
+
+
+def waiting_extracts(extracts: DataFrame, applied: DataFrame | None, version: int) -> DataFrame:
+    """Extracts (``extract_id``) that are not applied yet, with the ``version`` of the state that each leads to."""
+    arrived = extracts.groupBy("extract_id").agg(F.min(F.struct("received_at", "extract_id")).alias("arrived"))
+    if applied is not None:
+        arrived = arrived.join(applied, arrived["extract_id"].eqNullSafe(applied["extract_id"]), "left_anti")
+    # One row an extract: this is the schedule, not the data.
+    place = F.row_number().over(Window.orderBy("arrived"))
+    return arrived.select("extract_id", (place + version).cast("bigint").alias("version"))
 
 
 def compact_winners(spark: SparkSession, folders: list[str], version: int, root: str) -> str:
@@ -69,31 +86,26 @@ def compact_winners(spark: SparkSession, folders: list[str], version: int, root:
 def apply_extracts(spark: SparkSession, raw: DataFrame, extracts: DataFrame, root: str) -> int:
     """Apply every extract not yet applied, write the tables of the new state and return its version."""
     applied = read_if_present(spark, f"{root}/{APPLIED_LOG}")
-    # One row per export: this is the schedule, not the data.
-    done = {} if applied is None else {r["extract_id"]: r for r in applied.collect()}
+    passes = [] if applied is None else applied.groupBy("folder").agg(F.max("version").alias("version")).collect()
     compacted = read_if_present(spark, f"{root}/{COMPACTED_LOG}")
     base = None if compacted is None else compacted.orderBy(F.desc("version")).first()
     folders = [base["folder"]] if base else []
-    folders += [r["folder"] for r in done.values() if not base or r["version"] > base["version"]]
-    version = len(done)
-    schedule = [r["extract_id"] for r in extracts.orderBy("received_at", "extract_id").select("extract_id").collect()]
-    pending = [extract_id for extract_id in dict.fromkeys(schedule) if extract_id not in done]
-    if pending:
-        # Rows of the pending extracts by extract, so each step reads only its own.
-        staged = f"{root}/incoming/{uuid4().hex}"
-        raw.where(F.col("extract_id").isin(pending)).write.partitionBy("extract_id").parquet(staged)
-        records = null_raw_tokens(spark.read.schema(raw.schema).parquet(staged))
-    for extract_id in pending:
+    folders += [r["folder"] for r in passes if not base or r["version"] > base["version"]]
+    version = max((r["version"] for r in passes), default=0)
+    schedule = f"{root}/schedules/{uuid4().hex}"
+    waiting = write_counted(waiting_extracts(extracts, applied, version), schedule)
+    if waiting:
+        pending = spark.read.parquet(schedule)
         current = current_winners(spark, folders) if folders else None
         folder = f"{root}/winners/{uuid4().hex}"
-        new_winners(records.where(F.col("extract_id") == extract_id), current).write.parquet(folder)
-        version += 1
-        row = literal_rows(spark, [(extract_id, version, folder)], [("extract_id", "bigint"), ("version", "bigint"), ("folder", "string")])
-        row.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/{APPLIED_LOG}")
+        new_winners(null_raw_tokens(raw).join(pending, "extract_id"), current).drop("version").write.parquet(folder)
+        rows = pending.withColumns({"folder": F.lit(folder), "applied_at": F.current_timestamp()})
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/{APPLIED_LOG}")
+        version += waiting
         folders.append(folder)
         if len(folders) > MOST_FOLDERS:
             folders = [compact_winners(spark, folders, version, root)]
-        log.info("applied extract %s as state version %d", extract_id, version)
+        log.info("applied %d extracts up to state version %d", waiting, version)
     if version and state_folder(spark, root, version) is None:
         folder = f"{root}/state/{uuid4().hex}"
         write_state(current_winners(spark, folders), folder)
@@ -129,7 +141,7 @@ def merge_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def incremental_extract_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all extracts that are not merged yet, one at a time; return the current studies."""
+    """Merge all extracts that are not merged yet, in the order of their arrival; return the current studies."""
     root = merge_root(spark, tables_dir)
     version = apply_extracts(
         spark, read_table(spark, tables_dir, "trial_records"), read_table(spark, tables_dir, "extracts"), root
