@@ -1,7 +1,7 @@
 """The condition hierarchy and the log of changed studies against plain versions of both."""
 
 import pytest
-from helpers import assert_same_rows, tables_dir
+from helpers import assert_same_rows, jobs_run, made_up_exports, tables_dir
 from pyspark.sql import functions as F
 
 from trialkit.plans import change_log, hierarchy, incremental, loading
@@ -71,3 +71,13 @@ def test_changes_of_conditions_and_status(spark):
         (30, "a", "overall_status", "COMPLETED", "WITHDRAWN"),
         (30, "b", "study_key", None, "b"),
     }
+
+
+def test_logging_more_extracts_takes_no_more_jobs(spark, tmp_path):
+    def log(n):
+        raw, extracts = made_up_exports(spark, n)
+        incremental.apply_extracts(spark, raw, extracts, f"{tmp_path}/{n}")
+        entries = change_log.log_changes(spark, extracts, f"{tmp_path}/{n}")
+        assert entries.where("column_name = 'study_key'").count() == 7
+
+    assert 0 < jobs_run(spark, lambda: log(30)) <= jobs_run(spark, lambda: log(3)) + 5
