@@ -3,6 +3,7 @@
 import pytest
 from helpers import assert_same_rows, jobs_run, made_up_exports, tables_dir
 from pyspark.sql import functions as F
+from test_plans import plan_text
 
 from trialkit.plans import change_log, hierarchy, incremental, loading
 from trialkit.sources.tables import read_raw_records, read_table
@@ -73,6 +74,14 @@ def test_changes_of_conditions_and_status(spark):
     }
 
 
+def test_keys_of_touched_studies_stay_off_the_driver(spark, tmp_path):
+    for name, rows in (("merged", [("a", 1), ("a", 2), ("b", 3), ("c", 4)]), ("new", [("a", 2), ("a", 2), ("c", 4)])):
+        spark.createDataFrame(rows, "study_key string, record_id long").write.parquet(f"{tmp_path}/{name}")
+    records = change_log.records_of_touched_studies(*[spark.read.parquet(f"{tmp_path}/{name}") for name in ("merged", "new")])
+    assert "Broadcast" not in plan_text(records)
+    assert sorted(tuple(r) for r in records.collect()) == [("a", 1), ("a", 2), ("c", 4)]
+
+
 def test_logging_more_extracts_takes_no_more_jobs(spark, tmp_path):
     def log(n):
         raw, extracts = made_up_exports(spark, n)

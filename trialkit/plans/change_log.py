@@ -42,6 +42,15 @@ def study_changes(records: DataFrame) -> DataFrame:
     return entries.select("version", "extract_id", "study_key", "entry.*")
 
 
+def records_of_touched_studies(merged: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of ``merged`` whose study has a row in ``new``.
+
+    A first merge touches every study, but compressed keys look small enough to Spark to be
+    collected on the driver and sent to all executors; the hint has both sides shuffled instead.
+    """
+    return merged.join(new.select("study_key").hint("merge"), "study_key", "left_semi")
+
+
 def log_changes(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
     """Append the changes of merged extracts that are not logged yet, and return the whole log."""
     applied, logged = read_if_present(spark, f"{root}/{APPLIED_LOG}"), read_if_present(spark, f"{root}/{CHANGE_LOG}")
@@ -52,8 +61,7 @@ def log_changes(spark: SparkSession, extracts: DataFrame, root: str) -> DataFram
     # Extracts that were merged together share a folder.
     merged, new = ({r["folder"] for r in steps if r["version"] > v} for v in (0, last))
     if new:
-        touched = spark.read.parquet(*new).select("study_key")
-        records = spark.read.parquet(*merged).join(touched, "study_key", "left_semi")
+        records = records_of_touched_studies(spark.read.parquet(*merged), spark.read.parquet(*new))
         changes = study_changes(records.join(applied.select("extract_id", "version"), "extract_id")).where(F.col("version") > last)
         origin = F.min(F.struct(F.col("received_at").alias("changed_at"), "source_system")).alias("origin")
         entries = changes.join(extracts.groupBy("extract_id").agg(origin), "extract_id").select("*", "origin.*")
